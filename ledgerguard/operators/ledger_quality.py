@@ -106,3 +106,38 @@ def approx_vendors_by_country(ledger: DataFrame, rsd: float = 0.01, exact_below:
     return approx.join(exact, on="vendor_country", how="left").select(
         "vendor_country", "txn_count", F.coalesce("_exact", "_approx").cast("bigint").alias("approx_vendors")
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed ``trade_ledger`` view; tests
+# compare the quality views with it.
+LEDGER_CORRECTION_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM trade_ledger)
+SELECT transaction_id, count(*) AS versions, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       arg_min_null(total_value_usd, loaded_at) AS first_total, arg_max_null(total_value_usd, loaded_at) AS last_total,
+       arg_max_null(total_value_usd, loaded_at) - arg_min_null(total_value_usd, loaded_at) AS total_change
+FROM d GROUP BY transaction_id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT strftime(loaded_at, '%Y-%m') AS load_month, count(*) AS rows,
+       count(*) FILTER (WHERE loaded_at > CAST(date AS TIMESTAMP) + INTERVAL 14 DAY) AS late_rows,
+       100.0 * count(*) FILTER (WHERE loaded_at > CAST(date AS TIMESTAMP) + INTERVAL 14 DAY) / count(*) AS late_pct,
+       CAST(max(date_diff('day', date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_delay_days
+FROM trade_ledger WHERE date IS NOT NULL GROUP BY 1
+"""
+
+LEDGER_CONSTRAINTS_SQL = """
+WITH d AS (SELECT *, count(*) OVER (PARTITION BY transaction_id, loaded_at) AS c FROM trade_ledger),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) AS rn
+                       FROM trade_ledger) WHERE rn = 1)
+SELECT 'duplicate_row' AS rule, (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trade_ledger)) FROM trade_ledger) AS violations
+UNION ALL SELECT 'duplicate_transaction_id', (SELECT count(*) FROM (SELECT transaction_id FROM (SELECT DISTINCT * FROM trade_ledger)
+                                              GROUP BY transaction_id HAVING count(*) >= 2))
+UNION ALL SELECT 'null_date', (SELECT count(*) FROM cur WHERE date IS NULL)
+UNION ALL SELECT 'null_vendor_id', (SELECT count(*) FROM cur WHERE vendor_id IS NULL)
+UNION ALL SELECT 'null_vendor_country', (SELECT count(*) FROM cur WHERE vendor_country IS NULL)
+UNION ALL SELECT 'null_commodity', (SELECT count(*) FROM cur WHERE commodity IS NULL)
+UNION ALL SELECT 'null_volume_mt', (SELECT count(*) FROM cur WHERE volume_mt IS NULL)
+UNION ALL SELECT 'vendor_multiple_countries', (SELECT count(*) FROM (SELECT vendor_id FROM cur
+    WHERE vendor_id IS NOT NULL AND vendor_country IS NOT NULL GROUP BY vendor_id HAVING count(DISTINCT vendor_country) >= 2))
+"""

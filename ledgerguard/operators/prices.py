@@ -94,3 +94,46 @@ def quote_gaps_report(quotes: DataFrame, commodities: DataFrame, start="2022-01-
     return calendar.join(quoted, on=["ticker", "date"], how="left_anti").select("commodity", "ticker", "date").orderBy(
         "commodity", "date"
     )
+
+
+# Reference SQL (DuckDB dialect) for the default parameters; tests compare
+# the quote queries with it.
+SPOT_PRICE_LATEST_SQL = """
+WITH q AS (SELECT ticker, arg_max(close, (ts, close)) AS close FROM quotes
+           WHERE close IS NOT NULL AND ts >= TIMESTAMP '2024-12-27 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00'
+           GROUP BY ticker)
+SELECT c.commodity, c.ticker, round(q.close * c.unit_factor, 4) AS spot_price
+FROM commodity_codes c LEFT JOIN q USING (ticker)
+"""
+
+SPOT_PRICE_HISTORY_SQL = """
+WITH d AS (SELECT c.commodity, CAST(q.ts AS DATE) AS date, arg_max(q.close, (q.ts, q.close)) AS close
+           FROM quotes q JOIN commodity_codes c USING (ticker)
+           WHERE q.close IS NOT NULL AND CAST(q.ts AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+           GROUP BY 1, 2)
+SELECT date, max(close) FILTER (WHERE commodity = 'Gold_Bullion') AS Gold_Bullion,
+       max(close) FILTER (WHERE commodity = 'Silver_Ingot') AS Silver_Ingot,
+       max(close) FILTER (WHERE commodity = 'Copper_Cathode') AS Copper_Cathode,
+       max(close) FILTER (WHERE commodity = 'Aluminum_Ingot') AS Aluminum_Ingot
+FROM d GROUP BY date
+"""
+
+QUOTE_GAPS_REPORT_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)
+              WHERE isodow(d) <= 5),
+quoted AS (SELECT DISTINCT ticker, CAST(ts AS DATE) AS date FROM quotes WHERE close IS NOT NULL)
+SELECT c.commodity, c.ticker, days.date FROM commodity_codes c, days
+WHERE NOT EXISTS (SELECT 1 FROM quoted q WHERE q.ticker = c.ticker AND q.date = days.date)
+"""
+
+SPOT_PRICE_VALIDATION_SQL = """
+WITH q AS (SELECT ticker, arg_max(close, (ts, close)) AS close FROM quotes
+           WHERE close IS NOT NULL AND ts >= TIMESTAMP '2024-12-27 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00'
+           GROUP BY ticker),
+spot AS (SELECT c.commodity, round(q.close * c.unit_factor, 4) AS market_spot FROM commodity_codes c JOIN q USING (ticker)),
+led AS (SELECT commodity, round(avg(market_spot_price), 4) AS ledger_avg_spot FROM L GROUP BY commodity)
+SELECT commodity, ledger_avg_spot, market_spot,
+       round(abs(ledger_avg_spot - market_spot) / market_spot * 100, 2) AS deviation_pct,
+       CASE WHEN abs(ledger_avg_spot - market_spot) / market_spot * 100 > 5.0 THEN 'DRIFT' ELSE 'OK' END AS status
+FROM led JOIN spot USING (commodity)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +87,12 @@ def benford_from_counts(cfg: ScreenConfig = DEFAULT) -> "F.Column":
 
 
 def vendor_scores(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """Per vendor: smurfing_risk_score and benfords_law_risk_score."""
-    agg = vendor_aggregates(ledger, cfg)
+    """Per vendor: smurfing_risk_score and benfords_law_risk_score.
+
+    The per-vendor aggregate is persisted: it is read for the rate statistics,
+    the size check of the join and the join itself.
+    """
+    agg = vendor_aggregates(ledger, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     return agg.select(
         "vendor_id",
         smurfing_from_profile(agg).alias("smurfing_risk_score"),
@@ -109,16 +114,24 @@ def score_benford(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     )
 
 
+def country_totals(ledger: DataFrame) -> DataFrame:
+    """Per vendor country string: the ledger's summed amount."""
+    return ledger.groupBy("vendor_country").agg(F.sum("total_value_usd").alias("ledger_total"))
+
+
 def country_geopolitical_scores(ledger: DataFrame, indicator_responses: DataFrame, trade_totals: DataFrame,
                                 countries: DataFrame, chapter_codes: list[str],
-                                cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """geopolitical_risk_score per screened country (by exact name)."""
+                                cfg: ScreenConfig = DEFAULT, totals_by_country: DataFrame | None = None) -> DataFrame:
+    """geopolitical_risk_score per screened country (by exact name).
+
+    ``totals_by_country`` (from :func:`country_totals`) may be passed when the
+    caller already aggregated the ledger per country.
+    """
     lpi = newest_year_values(indicator_responses, LPI_CODE).withColumnRenamed("value", "lpi")
     gdp = newest_year_values(indicator_responses, GDP_CODE).withColumnRenamed("value", "gdp")
     official = official_country_totals(trade_totals, countries, chapter_codes, cfg.geo_reporter, cfg.geo_period, cfg.geo_flow)
-    ledger_sums = ledger.groupBy(F.col("vendor_country").alias("country")).agg(
-        F.sum("total_value_usd").alias("ledger_total")
-    )
+    sums = totals_by_country if totals_by_country is not None else country_totals(ledger)
+    ledger_sums = sums.select(F.col("vendor_country").alias("country"), "ledger_total")
     c = (
         countries.select("country", "iso2")
         .join(lpi, on="iso2", how="left")

@@ -11,6 +11,7 @@ from ledgerguard.operators.trade_flows import chapters, trade_flow_totals
 from ledgerguard.plans.scoring import score_ledger
 from ledgerguard.session import configure
 from ledgerguard.sources import tables
+from ledgerguard.sources.sinks import materialize
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -36,10 +37,14 @@ def chapter_codes(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def scored(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT, base: DataFrame | None = None,
-           exact_medians: bool = True) -> DataFrame:
-    """The scored ledger S over L (or over ``base`` when given)."""
+           exact_medians: bool = True, materialized: bool = True) -> DataFrame:
+    """The scored ledger S over L (or over ``base`` when given).
+
+    With ``materialized`` (for callers that read S several times) S is
+    written once to the shared checkpoint folder and read from there.
+    """
     L = base if base is not None else ledger(spark, data_dir, persist=True)
-    return score_ledger(
+    S = score_ledger(
         L,
         tokens(spark, data_dir, cfg),
         tables.indicator_responses(spark, data_dir),
@@ -49,3 +54,4 @@ def scored(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT, base
         cfg,
         exact_medians=exact_medians,
     )
+    return materialize(S) if materialized else S

@@ -22,6 +22,7 @@ from ledgerguard.sources.ledger import (
     LANDED_COLUMNS,
     LEDGER_COLUMNS,
     current_ledger,
+    latest_records,
     ledger_scan as scan_landed,
     quarantine,
 )
@@ -101,6 +102,11 @@ def ledger_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.write_parquet(current_ledger(landed, keep_loaded_at=True), os.path.join(root, "ledger"))
 
 
+def latest_records_frame(landed: DataFrame) -> DataFrame:
+    """The latest delivery of every trade (required-field failures included)."""
+    return latest_records(landed).select(*LANDED_COLUMNS)
+
+
 def default_cuts(landed: DataFrame) -> list[dt.datetime]:
     """Yearly cut times ending at the last load, so the merged table covers every record."""
     last = landed.agg(F.max("loaded_at").alias("m")).first()["m"]

@@ -74,12 +74,12 @@ def score_mahalanobis_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted composite per trade."""
-    return inputs.scored(spark, data_dir).select("transaction_id", "composite_risk_score")
+    return inputs.scored(spark, data_dir, materialized=False).select("transaction_id", "composite_risk_score")
 
 
 def risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composite and its tier per trade."""
-    return inputs.scored(spark, data_dir).select("transaction_id", "composite_risk_score", "risk_tier")
+    return inputs.scored(spark, data_dir, materialized=False).select("transaction_id", "composite_risk_score", "risk_tier")
 
 
 def backfill(frame: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def risk_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Score every current trade and write the 20-column scored ledger and its run summary."""
     root = os.path.join(sinks.output_root(spark, out_dir), "risk_scoring")
     L = inputs.ledger(spark, data_dir, persist=True)
-    S = inputs.scored(spark, data_dir, base=L).select(*SCORED_COLUMNS)
+    S = inputs.scored(spark, data_dir, base=L, materialized=False).select(*SCORED_COLUMNS)
     written = sinks.write_parquet(S, os.path.join(root, "scored_ledger"))
     exprs = mahalanobis.base_features()
     outlier = mahalanobis.fit(written, exprs, exact=True).distance(exprs) > MAHALANOBIS_THRESHOLD_3
@@ -118,7 +118,7 @@ def risk_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def risk_scores_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The narrow score table (id, scores present, re-derived tier), replacing earlier contents."""
-    S = inputs.scored(spark, data_dir)
+    S = inputs.scored(spark, data_dir, materialized=False)
     cols = [F.col(c) if c in S.columns else F.lit(None).cast("double").alias(c)
             for c in (*SCORE_COLUMNS, "composite_risk_score")]
     narrow = S.select("transaction_id", *cols, tier_of("composite_risk_score").alias("risk_tier"))
@@ -127,7 +127,7 @@ def risk_scores_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def scored_ledger_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scored ledger written partitioned by trade month, read back."""
-    S = inputs.scored(spark, data_dir).select(*SCORED_COLUMNS).withColumn("month", month_key("date"))
+    S = inputs.scored(spark, data_dir, materialized=False).select(*SCORED_COLUMNS).withColumn("month", month_key("date"))
     path = os.path.join(sinks.output_root(spark, out_dir), "scored_ledger_by_month")
     S.write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.schema(S.schema).parquet(path).select(*SCORED_COLUMNS, "month")

@@ -12,6 +12,7 @@ Plan shape (one scan of the current ledger feeds everything):
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,13 @@ from ledgerguard.functions.columns import risk_tier
 from ledgerguard.functions.joins import join_dimension
 from ledgerguard.operators import mahalanobis
 from ledgerguard.operators.sanctions import country_sanctions_scores
-from ledgerguard.operators.scoring import composite_expr, country_geopolitical_scores, price_delta_score, vendor_scores
+from ledgerguard.operators.scoring import (
+    composite_expr,
+    country_geopolitical_scores,
+    country_totals,
+    price_delta_score,
+    vendor_scores,
+)
 from ledgerguard.sources.ledger import LEDGER_COLUMNS
 
 SCORED_COLUMNS = LEDGER_COLUMNS + list(SCORE_COLUMNS) + ["composite_risk_score", "risk_tier"]
@@ -31,9 +38,11 @@ def score_ledger(ledger: DataFrame, tokens: DataFrame, indicator_responses: Data
                  exact_medians: bool = True) -> DataFrame:
     """The 20-column scored ledger. ``ledger`` should be persisted by the caller: it is read several times."""
     vendors = vendor_scores(ledger, cfg)
-    sanctions = country_sanctions_scores(ledger, tokens, cfg)
-    geo = country_geopolitical_scores(ledger, indicator_responses, trade_totals, countries, chapter_codes, cfg)
-    per_country = sanctions.join(geo, on="vendor_country", how="left")
+    by_country = country_totals(ledger).persist(StorageLevel.MEMORY_AND_DISK)
+    sanctions = country_sanctions_scores(by_country, tokens, cfg)
+    geo = country_geopolitical_scores(ledger, indicator_responses, trade_totals, countries, chapter_codes, cfg,
+                                      totals_by_country=by_country)
+    per_country = sanctions.join(geo, on="vendor_country", how="left").persist(StorageLevel.MEMORY_AND_DISK)
     exprs = mahalanobis.base_features()
     model = mahalanobis.fit(ledger, exprs, exact=exact_medians)
     threshold = cfg.mahalanobis_threshold or MAHALANOBIS_THRESHOLD_3

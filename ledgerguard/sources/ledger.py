@@ -73,7 +73,11 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     Every field is read as text and cast with ``try_cast``, so a value that does
     not parse becomes NULL instead of failing the file.
     """
-    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True).option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     by_header = {h.lower(): h for h in raw.columns}
     cols = []
     for header, field in zip(CSV_HEADERS, LANDED_SCHEMA.fields):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_OUTPUT_SUBDIR = "ledgerguard"
@@ -31,11 +32,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+CSV_OPTIONS = {
+    "header": True,
+    # Keep text exactly as stored and timestamps to the microsecond.
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Headed CSV folder, replacing earlier contents; returns the rows read back."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -49,3 +59,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def count_rows(df: DataFrame) -> int:
     return df.count()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+
+    Later passes read the checkpoint files instead of recomputing the plan,
+    and losing an executor loses nothing. Without a checkpoint folder the
+    frame is persisted (memory, then disk) instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
