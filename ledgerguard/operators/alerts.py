@@ -72,7 +72,10 @@ def tbml_vendor_alerts(ledger: DataFrame, cfg: ScreenConfig = DEFAULT, ordered:
 
 
 def structuring_alerts(ledger: DataFrame, cfg: ScreenConfig = DEFAULT, min_near: int = 2) -> DataFrame:
-    """Near-threshold trades of vendors with at least ``min_near`` such trades over all time."""
+    """Near-threshold trades of vendors with at least ``min_near`` such trades over all time.
+
+    Reads ``ledger`` twice (counts, then rows); persist it when it is derived.
+    """
     near = ledger.where(near_threshold(cfg=cfg))
     counts = (
         near.groupBy("vendor_id")
@@ -126,7 +129,10 @@ def country_risk_summary(ledger: DataFrame) -> DataFrame:
 
 
 def commodity_price_anomalies(ledger: DataFrame, z_cut: float = 2.0) -> DataFrame:
-    """Trades whose unit price is more than ``z_cut`` population std from the commodity mean."""
+    """Trades whose unit price is more than ``z_cut`` population std from the commodity mean.
+
+    Reads ``ledger`` twice (statistics, then rows); persist it when it is derived.
+    """
     stats = (
         ledger.where(F.col("unit_price_usd").isNotNull())
         .groupBy("commodity")

@@ -19,7 +19,7 @@ def tbml_vendor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-threshold trades of vendors with two or more of them."""
-    return alerts.structuring_alerts(inputs.ledger(spark, data_dir))
+    return alerts.structuring_alerts(inputs.ledger(spark, data_dir, persist=True))
 
 
 def country_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def country_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commodity_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced more than two standard deviations from their commodity's mean."""
-    return alerts.commodity_price_anomalies(inputs.ledger(spark, data_dir))
+    return alerts.commodity_price_anomalies(inputs.ledger(spark, data_dir, persist=True))
 
 
 def vendor_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ then drops trades whose current record lacks a required field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,13 +102,13 @@ def latest_records(landed: DataFrame) -> DataFrame:
     """One row per transaction_id: its delivery with the greatest loaded_at.
 
     Rows equal in (transaction_id, loaded_at) are copies, so the pick is
-    deterministic. A hash aggregate on the near-unique id spreads evenly.
+    deterministic. The window is partitioned by the near-unique trade id, so
+    partitions stay even; unlike a struct-valued aggregate it lets Catalyst
+    prune the scan to the columns a query actually reads.
     """
-    others = [c for c in landed.columns if c != "transaction_id"]
-    return (
-        landed.groupBy("transaction_id")
-        .agg(F.max_by(F.struct(*others), F.col("loaded_at")).alias("r"))
-        .select("transaction_id", *[F.col(f"r.{c}").alias(c) for c in others])
+    newest_first = Window.partitionBy("transaction_id").orderBy(F.col("loaded_at").desc())
+    return landed.withColumn("_version", F.row_number().over(newest_first)).where(F.col("_version") == 1).drop(
+        "_version"
     )
 
 
