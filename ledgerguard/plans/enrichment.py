@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.operators import indicators, prices, sanctions, trade_flows
+from ledgerguard.operators import exposure, indicators, prices, sanctions, trade_flows
 from ledgerguard.operators.alerts import country_risk_summary as country_summary
 from ledgerguard.operators.scoring import country_geopolitical_scores
 from ledgerguard.plans import inputs
@@ -171,3 +171,16 @@ def country_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("high_chapters", F.lit(0)).cast("bigint").alias("high_chapters"),
         )
     )
+
+
+def vendor_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors typed with several country strings, one row per spelling."""
+    return exposure.vendor_country_spellings(tables.landed_ledger(inputs.prepare(spark), data_dir))
+
+
+def trade_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger value against official imports per country, chapter and trade year."""
+    return exposure.trade_share_by_year(
+        inputs.ledger(spark, data_dir), inputs.totals(spark, data_dir), tables.country_codes(spark, data_dir),
+        tables.commodity_codes(spark, data_dir),
+    )

@@ -62,3 +62,23 @@ def test_newest_year_values_match_direct_parsing(spark, odd):
     for code in ("LP.LPI.OVRL.XQ", "NY.GDP.PCAP.CD"):
         got = {r.iso2: r.value for r in indicators.newest_year_values(tables.indicator_responses(spark, odd), code).collect()}
         assert got == brute.newest_values(odd, code)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_vendor_country_spellings(spark, request, which):
+    from ledgerguard.operators import exposure, ledger_quality
+    d = request.getfixturevalue(which)
+    landed = tables.landed_ledger(spark, d)
+    got = exposure.vendor_country_spellings(landed)
+    assert_rows(got.collect(), duck(d).execute(exposure.VENDOR_COUNTRY_SPELLINGS_SQL).fetchall(), 2)
+    rule = {r.rule: r.violations for r in ledger_quality.ledger_constraints(landed).collect()}
+    assert got.select("vendor_id").distinct().count() == rule["vendor_multiple_countries"]
+
+
+def test_trade_share_by_year_matches_single_period(spark, sf001):
+    by_year = enrichment.trade_share_by_year(spark, sf001).where("period = 2023")
+    single = enrichment.trade_flow_reconciliation(spark, sf001).toPandas()
+    ledger_2023 = {(r.country, r.hs_chapter): r.official_value_usd for r in by_year.collect()}
+    for r in single.itertuples():
+        if (r.country, r.hs_chapter) in ledger_2023 and r.official_value_usd == r.official_value_usd:
+            assert abs(ledger_2023[(r.country, r.hs_chapter)] - r.official_value_usd) <= 1e-6 * abs(r.official_value_usd)
