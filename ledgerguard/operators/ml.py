@@ -53,34 +53,36 @@ def fraud_features(ledger: DataFrame) -> DataFrame:
     return ledger.select("transaction_id", *calendar_and_value_features())
 
 
+def encode_categories(frame: DataFrame) -> DataFrame:
+    """Adds enc_commodity, enc_payment_method, enc_vendor_country to ``frame``.
+
+    Codes number the sorted distinct values (NULL as 'Unknown') from 0. The
+    fitted indexers hold only the distinct labels; applying them is a per-row
+    lookup, so no join back to the frame is needed.
+    """
+    out = frame.select("*", *[F.coalesce(F.col(src), F.lit("Unknown")).alias(f"_{src}") for src, _ in CATEGORICAL])
+    for src, dst in CATEGORICAL:
+        indexer = StringIndexer(inputCol=f"_{src}", outputCol=f"_{dst}", stringOrderType="alphabetAsc",
+                                handleInvalid="keep")
+        out = indexer.fit(out).transform(out)
+    # Casting drops the nominal metadata, so trees treat codes as ordered numbers.
+    codes = [F.col(f"_{dst}").cast("int").alias(dst) for _, dst in CATEGORICAL]
+    return out.select(*frame.columns, *codes)
+
+
 def category_encoding(ledger: DataFrame) -> DataFrame:
     """0-based codes of the sorted distinct values (NULL as 'Unknown') of three text columns."""
-    filled = ledger.select(
-        "transaction_id", *[F.coalesce(F.col(src), F.lit("Unknown")).alias(f"_{src}") for src, _ in CATEGORICAL]
-    )
-    indexers = [
-        StringIndexer(inputCol=f"_{src}", outputCol=f"_{dst}", stringOrderType="alphabetAsc", handleInvalid="keep")
-        for src, dst in CATEGORICAL
-    ]
-    out = filled
-    for ix in indexers:
-        out = ix.fit(out).transform(out)
-    # Casting drops the nominal metadata, so trees treat codes as ordered numbers.
-    return out.select("transaction_id", *[F.col(f"_{dst}").cast("int").alias(dst) for _, dst in CATEGORICAL])
+    return encode_categories(ledger).select("transaction_id", *[dst for _, dst in CATEGORICAL])
 
 
 def feature_matrix(scored: DataFrame, extended_score: Column) -> DataFrame:
     """Nine base features, six scores (the distance score from the six-feature model), NULL as 0."""
-    base = scored.select(
-        "*", *calendar_and_value_features(), extended_score.alias("_mahal_ext")
-    )
-    codes = category_encoding(scored)
-    joined = base.join(codes, on="transaction_id", how="inner")
+    base = encode_categories(scored.select("*", *calendar_and_value_features(), extended_score.alias("_mahal_ext")))
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in BASE_FEATURES]
     for c in SCORE_COLUMNS:
         src = F.col("_mahal_ext") if c == "mahalanobis_risk_score" else F.col(c)
         cols.append(F.coalesce(src.cast("double"), F.lit(0.0)).alias(c))
-    return joined.select("transaction_id", *cols, F.coalesce(F.col("is_fraud"), F.lit(0)).cast("int").alias("label"))
+    return base.select("transaction_id", *cols, F.coalesce(F.col("is_fraud"), F.lit(0)).cast("int").alias("label"))
 
 
 def class_balance(matrix: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def _matrix_of(scored: DataFrame) -> DataFrame:
 
 
 def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    S = inputs.scored(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    S = inputs.scored(spark, data_dir)  # checkpointed: the distance fit reads it several times
     return _matrix_of(S).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -180,8 +180,7 @@ def slice_metrics(sliced: DataFrame, min_frauds: int = 5, max_iter: int = 500) -
     features = [c for c in SCORE_COLUMNS if c in sliced.columns]
     frame = sliced.select("*", F.coalesce(F.col("is_fraud"), F.lit(0)).cast("int").alias("label"))
     if not features:
-        codes = ml.category_encoding(sliced)
-        frame = frame.join(codes, on="transaction_id")
+        frame = ml.encode_categories(frame)
         features = ["enc_commodity", "enc_payment_method", "enc_vendor_country", "volume_mt", "unit_price_usd",
                     "total_value_usd"]
     frame = frame.select("transaction_id", "label",
