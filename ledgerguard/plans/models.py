@@ -79,9 +79,11 @@ def train_forest(split: DataFrame, features=ml.MODEL_FEATURES):
     return model, ml.predict(model, split.where(F.col("is_test")), features)
 
 
-def fraud_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-set predictions of the class-weighted logistic model."""
-    return train_logistic(_split_matrix(spark, data_dir))[1]
+def fraud_logistic_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test-set predictions of the class-weighted logistic model; its coefficients are written beside them."""
+    model, preds = train_logistic(_split_matrix(spark, data_dir))
+    sinks.write_parquet(ml.coefficients(model), os.path.join(sinks.output_root(spark, out_dir), "logistic_coefficients"))
+    return preds
 
 
 def fraud_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
