@@ -37,7 +37,7 @@ def chapter_codes(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def scored(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT, base: DataFrame | None = None,
-           exact_medians: bool = True, materialized: bool = True) -> DataFrame:
+           exact_medians: bool = True, materialized: bool = True, distance_model=None) -> DataFrame:
     """The scored ledger S over L (or over ``base`` when given).
 
     With ``materialized`` (for callers that read S several times) S is
@@ -53,5 +53,6 @@ def scored(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT, base
         chapter_codes(spark, data_dir),
         cfg,
         exact_medians=exact_medians,
+        distance_model=distance_model,
     )
     return materialize(S) if materialized else S

@@ -107,10 +107,11 @@ def risk_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Score every current trade and write the 20-column scored ledger and its run summary."""
     root = os.path.join(sinks.output_root(spark, out_dir), "risk_scoring")
     L = inputs.ledger(spark, data_dir, persist=True)
-    S = inputs.scored(spark, data_dir, base=L, materialized=False).select(*SCORED_COLUMNS)
-    written = sinks.write_parquet(S, os.path.join(root, "scored_ledger"))
     exprs = mahalanobis.base_features()
-    outlier = mahalanobis.fit(written, exprs, exact=True).distance(exprs) > MAHALANOBIS_THRESHOLD_3
+    model = mahalanobis.fit(L, exprs, exact=True)  # one fit serves the scores and the run summary
+    S = inputs.scored(spark, data_dir, base=L, materialized=False, distance_model=model).select(*SCORED_COLUMNS)
+    written = sinks.write_parquet(S, os.path.join(root, "scored_ledger"))
+    outlier = model.distance(exprs) > MAHALANOBIS_THRESHOLD_3
     sinks.write_parquet(kpis_of(written, outlier), os.path.join(root, "run_summary"))
     L.unpersist()
     return written

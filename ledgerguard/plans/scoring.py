@@ -35,7 +35,7 @@ SCORED_COLUMNS = LEDGER_COLUMNS + list(SCORE_COLUMNS) + ["composite_risk_score",
 
 def score_ledger(ledger: DataFrame, tokens: DataFrame, indicator_responses: DataFrame, trade_totals: DataFrame,
                  countries: DataFrame, chapter_codes: list[str], cfg: ScreenConfig = DEFAULT,
-                 exact_medians: bool = True) -> DataFrame:
+                 exact_medians: bool = True, distance_model=None) -> DataFrame:
     """The 20-column scored ledger. ``ledger`` should be persisted by the caller: it is read several times."""
     vendors = vendor_scores(ledger, cfg)
     by_country = country_totals(ledger).persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,7 +44,7 @@ def score_ledger(ledger: DataFrame, tokens: DataFrame, indicator_responses: Data
                                       totals_by_country=by_country)
     per_country = sanctions.join(geo, on="vendor_country", how="left").persist(StorageLevel.MEMORY_AND_DISK)
     exprs = mahalanobis.base_features()
-    model = mahalanobis.fit(ledger, exprs, exact=exact_medians)
+    model = distance_model or mahalanobis.fit(ledger, exprs, exact=exact_medians)
     threshold = cfg.mahalanobis_threshold or MAHALANOBIS_THRESHOLD_3
     mahal_score = mahalanobis.score_columns(model, exprs, threshold)[1]
     joined = join_dimension(ledger, vendors, on="vendor_id")
