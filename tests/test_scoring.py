@@ -42,3 +42,13 @@ def test_squared_distances_sum_to_rank_times_n_minus_one(spark, sf001):
     d = mahalanobis.score_mahalanobis(L).toPandas()["mahalanobis_distance"]
     n = len(d)
     assert math.isclose((d ** 2).sum(), (n - 1) * 3, rel_tol=1e-6)
+
+
+def test_scores_do_not_depend_on_partitioning(spark, sf0001):
+    L = inputs.ledger(spark, sf0001)
+    a = inputs.scored(spark, sf0001, base=L, materialized=False).toPandas().set_index("transaction_id").sort_index()
+    shuffled = L.repartition(7, "vendor_country").persist()
+    b = inputs.scored(spark, sf0001, base=shuffled, materialized=False).toPandas().set_index("transaction_id").sort_index()
+    for c in (*SCORE_COLUMNS, "composite_risk_score"):
+        assert all(close(None if pd.isna(x) else float(x), None if pd.isna(y) else float(y)) for x, y in zip(a[c], b[c])), c
+    assert (a["risk_tier"] == b["risk_tier"]).all()
