@@ -1,11 +1,13 @@
 """A ledger table kept current by merging landed batches by ``transaction_id``.
 
-Without a table format that supports MERGE, each merge writes a new Parquet
-snapshot folder next to the earlier ones and then appends one row to a small
-commit log (also Parquet). Readers take the newest snapshot named in the log,
-so a merge that stops half-way leaves the table at its previous version, and
-replaying a batch is harmless because the merge rule is idempotent: a stored
-row is replaced only by a strictly later ``loaded_at``.
+Without a table format that supports MERGE, the table is an append-only log
+of winning versions: a merge looks up the stored versions of *its own* trades
+(a semi-join on the batch's ids, broadcast when small), keeps the incoming
+records with a strictly later ``loaded_at``, writes them as one new log folder
+and then appends one row to a commit log. The table is the newest committed
+log row per trade. A merge therefore writes in proportion to its batch, a
+merge that stops half-way leaves no trace (its folder is not committed), and
+replaying a batch adds nothing: an equal ``loaded_at`` never wins.
 """
 
 from __future__ import annotations
@@ -14,55 +16,66 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ledgerguard.sources.ledger import LANDED_COLUMNS, LANDED_SCHEMA, latest_records
+from ledgerguard.functions.joins import broadcast_if_small
+from ledgerguard.sources.ledger import LANDED_COLUMNS, LANDED_SCHEMA, conform, latest_records
 
-LOG_SCHEMA = "version long, batch string, path string"
+COMMIT_SCHEMA = "version long, batch string"
+LOG_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("version", T.LongType())])
+
+
+def winners_against(stored_log: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(winners, replaced): the batch's latest records that beat the stored ones, and those stored ones.
+
+    Only the stored versions of the batch's own trade ids are read back.
+    """
+    incoming = latest_records(conform(batch)).select(*LANDED_COLUMNS)
+    ids = incoming.select("transaction_id")
+    stored = latest_records(
+        stored_log.join(broadcast_if_small(ids), on="transaction_id", how="left_semi")
+    ).select(*LANDED_COLUMNS)
+    stamps = stored.select("transaction_id", F.col("loaded_at").alias("_stored_at"))
+    winners = (
+        incoming.join(stamps, on="transaction_id", how="left")
+        .where(F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at")))
+        .drop("_stored_at")
+    )
+    replaced = stored.join(winners.select("transaction_id"), on="transaction_id", how="left_semi")
+    return winners, replaced
 
 
 class LedgerTable:
-    """Versioned snapshots of the latest record per trade under ``root``."""
+    """The latest record per trade under ``root``, as a committed append-only log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.log_path = os.path.join(root, "_commits")
+        self.log_path = os.path.join(root, "log")
+        self.commit_path = os.path.join(root, "_commits")
 
-    def _log(self) -> DataFrame | None:
+    def head(self) -> int:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            row = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).agg(F.max("version").alias("v")).first()
         except AnalysisException:
-            return None
+            return 0
+        return 0 if row["v"] is None else int(row["v"])
 
-    def head(self) -> tuple[int, str | None]:
-        log = self._log()
-        if log is None:
-            return 0, None
-        row = log.agg(F.max_by(F.struct("version", "path"), "version").alias("h")).first()["h"]
-        return (0, None) if row is None else (int(row["version"]), row["path"])
+    def committed_log(self) -> DataFrame:
+        version = self.head()
+        if version == 0:
+            return self.spark.createDataFrame([], LANDED_SCHEMA)
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        return log.where(F.col("version") <= version).select(*LANDED_COLUMNS)
 
     def read(self) -> DataFrame:
-        _, path = self.head()
-        if path is None:
-            return self.spark.createDataFrame([], LANDED_SCHEMA)
-        return self.spark.read.schema(LANDED_SCHEMA).parquet(path)
+        return latest_records(self.committed_log()).select(*LANDED_COLUMNS)
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Merge one landed batch; the newest load of each trade wins, ties keep the stored row."""
-        version, _ = self.head()
-        stored = self.read().withColumn("_stored", F.lit(1))
-        incoming = latest_records(batch.select(*LANDED_COLUMNS)).select(*LANDED_COLUMNS).withColumn("_stored", F.lit(0))
-        both = stored.unionByName(incoming)
-        others = [c for c in LANDED_COLUMNS if c != "transaction_id"]
-        merged = (
-            both.groupBy("transaction_id")
-            .agg(F.max_by(F.struct(*others), F.struct("loaded_at", "_stored")).alias("r"))
-            .select("transaction_id", *[F.col(f"r.{c}").alias(c) for c in others])
-        )
-        path = os.path.join(self.root, f"v{version + 1:08d}")
-        merged.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version + 1, batch_id, path)], LOG_SCHEMA).write.mode("append").parquet(
-            self.log_path
-        )
+        version = self.head() + 1
+        winners, _ = winners_against(self.committed_log(), batch)
+        winners.write.mode("overwrite").parquet(os.path.join(self.log_path, f"version={version}"))
+        self.spark.createDataFrame([(version, batch_id)], COMMIT_SCHEMA).write.mode("append").parquet(self.commit_path)
         return self.read()
