@@ -8,6 +8,8 @@ and then appends one row to a commit log. The table is the newest committed
 log row per trade. A merge therefore writes in proportion to its batch, a
 merge that stops half-way leaves no trace (its folder is not committed), and
 replaying a batch adds nothing: an equal ``loaded_at`` never wins.
+:meth:`LedgerTable.compact` rewrites the table as one new base version, after
+which reads skip the older log folders.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerguard.functions.joins import broadcast_if_small
 from ledgerguard.sources.ledger import LANDED_COLUMNS, LANDED_SCHEMA, conform, latest_records
 
-COMMIT_SCHEMA = "version long, batch string"
+COMMIT_SCHEMA = "version long, batch string, base boolean"
 LOG_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("version", T.LongType())])
 
 
@@ -55,19 +57,24 @@ class LedgerTable:
         self.log_path = os.path.join(root, "log")
         self.commit_path = os.path.join(root, "_commits")
 
-    def head(self) -> int:
+    def _commits(self) -> tuple[int, int]:
+        """(last version, last base version) of the commit log; (0, 0) before the first merge."""
         try:
-            row = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).agg(F.max("version").alias("v")).first()
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
         except AnalysisException:
-            return 0
-        return 0 if row["v"] is None else int(row["v"])
+            return 0, 0
+        row = log.agg(F.max("version").alias("v"), F.max(F.when(F.col("base"), F.col("version"))).alias("b")).first()
+        return (0 if row["v"] is None else int(row["v"])), (0 if row["b"] is None else int(row["b"]))
+
+    def head(self) -> int:
+        return self._commits()[0]
 
     def committed_log(self) -> DataFrame:
-        version = self.head()
+        version, base = self._commits()
         if version == 0:
             return self.spark.createDataFrame([], LANDED_SCHEMA)
         log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        return log.where(F.col("version") <= version).select(*LANDED_COLUMNS)
+        return log.where((F.col("version") <= version) & (F.col("version") >= base)).select(*LANDED_COLUMNS)
 
     def read(self) -> DataFrame:
         return latest_records(self.committed_log()).select(*LANDED_COLUMNS)
@@ -77,5 +84,17 @@ class LedgerTable:
         version = self.head() + 1
         winners, _ = winners_against(self.committed_log(), batch)
         winners.write.mode("overwrite").parquet(os.path.join(self.log_path, f"version={version}"))
-        self.spark.createDataFrame([(version, batch_id)], COMMIT_SCHEMA).write.mode("append").parquet(self.commit_path)
+        self._commit(version, batch_id, base=False)
         return self.read()
+
+    def compact(self) -> DataFrame:
+        """Write the current table as a new base version; later reads start from it."""
+        version = self.head() + 1
+        self.read().write.mode("overwrite").parquet(os.path.join(self.log_path, f"version={version}"))
+        self._commit(version, "compaction", base=True)
+        return self.read()
+
+    def _commit(self, version: int, batch_id: str, base: bool) -> None:
+        self.spark.createDataFrame([(version, batch_id, base)], COMMIT_SCHEMA).write.mode("append").parquet(
+            self.commit_path
+        )

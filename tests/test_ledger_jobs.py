@@ -82,3 +82,17 @@ def test_scored_or_raw_falls_back_to_current_ledger(spark, sf0001):
     raw = ledger_jobs.scored_or_raw_scan(spark, sf0001, scored_path=os.path.join(tempfile.mkdtemp(dir="/tmp"), "none"))
     assert raw.count() == current_ledger(tables.landed_ledger(spark, sf0001)).count()
     assert raw.where(~F.col("month").rlike(r"^\d{4}-\d{2}$")).count() == 0
+
+
+def test_compaction_keeps_the_table(spark, sf0001):
+    from ledgerguard.sources.ledger_table import LedgerTable
+    landed = tables.landed_ledger(spark, sf0001)
+    table = LedgerTable(spark, tempfile.mkdtemp(dir="/tmp"))
+    table.merge(landed.where("loaded_at < timestamp_ntz'2023-06-01 00:00:00'"), "first")
+    before = table.read()
+    after = table.compact()
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    table.merge(landed, "rest")
+    expected = ledger_jobs.latest_records_frame(landed)
+    final = table.read()
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
