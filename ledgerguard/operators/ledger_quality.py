@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerguard.functions.joins import broadcast_if_small
-from ledgerguard.sources.ledger import LANDED_COLUMNS, REQUIRED_FIELDS, latest_records
+from ledgerguard.sources.ledger import REQUIRED_FIELDS, latest_records
 
 CONSTRAINT_RULES = (
     "duplicate_row",
@@ -16,14 +16,21 @@ CONSTRAINT_RULES = (
 )
 
 
-def distinct_rows(landed: DataFrame) -> DataFrame:
-    """Exact repeats counted once, with how many copies each distinct row had."""
-    return landed.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def versions(landed: DataFrame) -> DataFrame:
+    """One row per delivered version (transaction_id, loaded_at), with its copy count and amount.
+
+    Landed ledgers guarantee that rows equal in (transaction_id, loaded_at)
+    are exact copies, so grouping on those two keys finds exact repeats while
+    shuffling two columns and the amount instead of the whole row.
+    """
+    return landed.groupBy("transaction_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("total_value_usd").alias("total_value_usd")
+    )
 
 
 def ledger_constraints(landed: DataFrame) -> DataFrame:
     """Eight rows: each rule of the ledger and how many violations it has."""
-    rows = distinct_rows(landed)
+    rows = versions(landed)
     dup_rows = rows.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("v"))
     dup_ids = (
         rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("versions"))
@@ -54,7 +61,7 @@ def ledger_constraints(landed: DataFrame) -> DataFrame:
 
 def ledger_correction_audit(landed: DataFrame) -> DataFrame:
     """Trades delivered in two or more distinct versions: count, load span and money moved."""
-    rows = distinct_rows(landed)
+    rows = versions(landed)
     per_id = rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
