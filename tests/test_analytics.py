@@ -111,3 +111,36 @@ def test_slice_and_choices(scored):
     assert analytics.ledger_slice(S).count() == len(P)
     choices = analytics.slice_choices(S).toPandas()
     assert set(choices[choices["filter"] == "country"]["value"]) == set(P["vendor_country"])
+
+
+def test_tier_distribution_and_top_transactions(spark, odd, scored):
+    from ledgerguard.operators import alerts
+    from ledgerguard.sources import tables
+    S, P = scored
+    tbml = alerts.tbml_vendor_alerts(tables.ledger(spark, odd), ordered=False)
+    dist = analytics.tier_distribution(S, tbml).toPandas()
+    trades = dist[dist["kind"] == "risk_tier"].set_index("tier")["count"].to_dict()
+    assert trades == P["risk_tier"].value_counts().to_dict()
+    assert math.isclose(dist[dist["kind"] == "tbml_tier"]["pct"].sum(), 100.0)
+    top = analytics.top_risk_transactions(S).toPandas()
+    exp = P.dropna(subset=["composite_risk_score"]).sort_values(
+        ["composite_risk_score", "transaction_id"], ascending=[False, True]).head(10)
+    assert list(top["transaction_id"]) == list(exp["transaction_id"])
+
+
+def test_vendor_risk_profile(spark, odd, scored):
+    from ledgerguard.operators import alerts
+    from ledgerguard.sources import tables
+    S, P = scored
+    prof = analytics.vendor_risk_profile(S, alerts.tbml_vendor_alerts(tables.ledger(spark, odd), ordered=False)).toPandas()
+    prof = prof.set_index("vendor_id")
+    g = P.groupby("vendor_id")
+    assert set(prof.index) == set(g.groups)
+    assert (prof["countries"] == g["vendor_country"].nunique().reindex(prof.index)).all()
+    assert (prof["fraud_txns"] == g["is_fraud"].apply(lambda s: int((s == 1).sum())).reindex(prof.index)).all()
+    assert (prof["critical_txns"] == g["risk_tier"].apply(lambda s: int((s == "CRITICAL").sum())).reindex(prof.index)).all()
+    means = g["composite_risk_score"].mean()
+    # Per-row composites may differ by one unit in the 4th decimal (rounding of the parts), so means
+    # are compared to that precision.
+    assert all((pd.isna(a) and pd.isna(b)) or abs(a - b) <= 1e-4
+               for a, b in zip(prof["mean_composite"], means.reindex(prof.index)))
