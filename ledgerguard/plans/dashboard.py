@@ -1,7 +1,9 @@
 """Dashboard tables over the scored ledger of one data folder.
 
 The default slice filters are the dashboard's standing example: Canada and
-the first sanctioned proxy, every commodity, LOW and MEDIUM tiers.
+the first sanctioned proxy, every commodity, LOW and MEDIUM tiers. Tables read
+in one pass use the scored-ledger plan directly; those that read it several
+times (distance refits, quartiles, histograms) use the checkpointed copy.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def distance_flag(frame: DataFrame):
 def ledger_slice(spark: SparkSession, data_dir: str, countries=SLICE_COUNTRIES, commodities=SLICE_COMMODITIES,
                  tiers=SLICE_TIERS) -> DataFrame:
     """Scored trades in the chosen countries, commodities and tiers (empty list: no filter)."""
-    return analytics.ledger_slice(inputs.scored(spark, data_dir), countries, commodities, tiers)
+    return analytics.ledger_slice(inputs.scored(spark, data_dir, materialized=False), countries, commodities, tiers)
 
 
 def slice_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +62,13 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades per risk tier and vendors per TBML tier."""
-    S = inputs.scored(spark, data_dir)
+    S = inputs.scored(spark, data_dir, materialized=False)
     return analytics.tier_distribution(S, alerts.tbml_vendor_alerts(inputs.ledger(spark, data_dir), ordered=False))
 
 
 def top_risk_transactions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k highest-composite trades."""
-    return analytics.top_risk_transactions(inputs.scored(spark, data_dir), k)
+    return analytics.top_risk_transactions(inputs.scored(spark, data_dir, materialized=False), k)
 
 
 def benford_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def benford_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean composite per country and commodity."""
-    return analytics.risk_heatmap(inputs.scored(spark, data_dir), commodity_names(spark, data_dir))
+    return analytics.risk_heatmap(inputs.scored(spark, data_dir, materialized=False), commodity_names(spark, data_dir))
 
 
 def outlier_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def score_histogram(spark: SparkSession, data_dir: str, score: str = "composite_
 
 def monthly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades and mean composite per month."""
-    return analytics.monthly_risk_trend(inputs.scored(spark, data_dir))
+    return analytics.monthly_risk_trend(inputs.scored(spark, data_dir, materialized=False))
 
 
 def fraud_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +105,12 @@ def fraud_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_risk_ranking(spark: SparkSession, data_dir: str, score: str = "composite_risk_score") -> DataFrame:
     """Vendor countries ranked by mean score and banded."""
-    return analytics.country_risk_ranking(inputs.scored(spark, data_dir), score)
+    return analytics.country_risk_ranking(inputs.scored(spark, data_dir, materialized=False), score)
 
 
 def top_risk_vendors(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k vendors with the highest mean composite."""
-    return analytics.top_risk_vendors(inputs.scored(spark, data_dir), k)
+    return analytics.top_risk_vendors(inputs.scored(spark, data_dir, materialized=False), k)
 
 
 def vendor_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

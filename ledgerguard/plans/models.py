@@ -96,9 +96,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.feature_importance(train_forest(_split_matrix(spark, data_dir))[0])
 
 
-def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_predictions(spark: SparkSession, data_dir: str, materialized: bool = False) -> DataFrame:
     """A fixed rule as a model: probability = composite / 100 (NULL as 0), cut at 0.5."""
-    S = inputs.scored(spark, data_dir)
+    S = inputs.scored(spark, data_dir, materialized=materialized)
     p = F.coalesce(F.col("composite_risk_score"), F.lit(0.0)) / 100.0
     return S.select(
         F.lit("rule").alias("model"), "transaction_id",
@@ -120,7 +120,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str, preds: DataFrame | None
 
 
 def roc_curve_auc(spark: SparkSession, data_dir: str, preds: DataFrame | None = None) -> DataFrame:
-    return ml.roc_curve_auc(preds if preds is not None else rule_predictions(spark, data_dir))
+    return ml.roc_curve_auc(preds if preds is not None else rule_predictions(spark, data_dir, materialized=True))
 
 
 def cross_validated(frame: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
