@@ -48,3 +48,13 @@ def test_ledger_windows_are_partitioned(spark, sf0001):
 def test_vendor_scores_are_broadcast_not_shuffled_with_the_ledger(spark, sf0001):
     plan = executed(risk.score_smurfing(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_broadcast_guard_falls_back_beyond_the_bound(spark):
+    from ledgerguard.functions.joins import broadcast_if_small
+    small = spark.range(10)
+    big = spark.range(50)
+    assert broadcast_if_small(big, max_rows=10) is big
+    assert broadcast_if_small(small, max_rows=10) is not small
+    # A byte budget smaller than ten rows also falls back to the shuffle join.
+    assert broadcast_if_small(small, max_rows=10, max_bytes=64) is small
