@@ -177,6 +177,8 @@ def fit_forest(train: DataFrame, features=MODEL_FEATURES, trees: int = 200, dept
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
         featureSubsetStrategy="sqrt", seed=seed, impurity="gini",
+        # Training-only knobs: node-id caching and a larger node batch speed up deep forests.
+        cacheNodeIds=True, maxMemoryInMB=1024,
     )
     return rf.fit(assemble(weighted, features))
 
