@@ -96,3 +96,25 @@ def test_compaction_keeps_the_table(spark, sf0001):
     expected = ledger_jobs.latest_records_frame(landed)
     final = table.read()
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_vendors_within_bounds(spark, request, which):
+    d = request.getfixturevalue(which)
+    L = tables.ledger(spark, d)
+    got = {r.vendor_country: (r.txn_count, r.approx_vendors) for r in ledger_quality.approx_vendors_by_country(L).collect()}
+    exact = {r.vendor_country: (r.n, r.v) for r in
+             L.groupBy("vendor_country").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("vendor_id").alias("v")).collect()}
+    assert set(got) == set(exact)
+    for c, (n, v) in exact.items():
+        assert got[c][0] == n
+        assert got[c][1] == v if v <= 100 else abs(got[c][1] - v) <= 0.05 * v
+
+
+def test_ledger_scan_keeps_every_row(spark, odd):
+    scanned = ledger_jobs.ledger_scan(spark, odd)
+    raw = spark.read.parquet(os.path.join(odd, "trade_ledger.parquet"))
+    assert scanned.count() == raw.count()
+    assert scanned.columns == LANDED_COLUMNS
+    doubles = ["volume_mt", "market_spot_price", "unit_price_usd", "total_value_usd"]
+    assert scanned.where(" OR ".join(f"isnan({c})" for c in doubles)).count() == 0
