@@ -7,8 +7,9 @@ re-run replaces the earlier output instead of appending to it.
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_OUTPUT_SUBDIR = "ledgerguard"
@@ -25,11 +26,19 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``."""
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    Where it is unset, a local session gets a new temporary folder; on a
+    cluster that would be invisible to other machines, so it is an error.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return path
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        path = tempfile.mkdtemp(prefix="ledgerguard-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    return path.rstrip("/")
 
 
 CSV_OPTIONS = {
@@ -57,22 +66,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def count_rows(df: DataFrame) -> int:
-    return df.count()
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once, as Parquet in a new folder under ``checkpoint_root``, and return it read back.
 
-    Later passes read the checkpoint files instead of recomputing the plan,
-    and losing an executor loses nothing. Without a checkpoint folder the
-    frame is persisted (memory, then disk) instead.
+    Later passes read only the columns they need instead of recomputing the
+    plan, and losing an executor loses nothing.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if sc.getCheckpointDir() is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
