@@ -1,24 +1,9 @@
-"""Intermediate tables written once to the folder that all executors share."""
+"""How many parts an explicit repartition makes."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from ledgerguard.sources.sinks import checkpoint_root
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return it read back.
-
-    Later passes read the files, so neither a lost executor nor a second use
-    recomputes the plan behind them. Every call takes a new folder.
-    """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerguard.llm.staging import staged
 from ledgerguard.llm.words import word_array
+from ledgerguard.sources.sinks import materialize
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -108,7 +108,7 @@ def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text"
     texts fail the base rule; an empty table gives an empty result.
     """
     rules = quality_rules()
-    sample = staged(text_measures(docs.sample(sample_fraction, seed), key, text), "quality-sample")
+    sample = materialize(text_measures(docs.sample(sample_fraction, seed), key, text), "quality-sample")
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
     order = rule_order(sample.where(~base_failed), rules)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.llm import personal_data, quality, sharding
+from ledgerguard.llm import mixing, near_duplicates, personal_data, quality, sharding
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,14 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.apply_quality_rules(read_table(spark, data_dir, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    grouped = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=3, radius=3)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix with source weights 5, 2 and 1 takes from every document."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("pieces")

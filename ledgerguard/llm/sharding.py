@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerguard.llm.staging import shuffle_partitions, staged
+from ledgerguard.llm.partitions import shuffle_partitions
+from ledgerguard.sources.sinks import materialize
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,7 +32,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
     )
     order = ["key", "text_crc32", "size"]
     # Written once: the partition numbers must be the same for totals and rows.
-    placed = staged(
+    placed = materialize(
         sized.repartitionByRange(shuffle_partitions(docs), *order).withColumn("part", F.spark_partition_id()),
         "shard-sizes",
     )
