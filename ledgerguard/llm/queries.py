@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.llm import mixing, near_duplicates, personal_data, quality, sharding
+from ledgerguard.llm import mixing, near_duplicates, page_text, personal_data, quality, sharding, token_files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +41,14 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix with source weights 5, 2 and 1 takes from every document."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("pieces")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, written to compressed shard files and summed up from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.token_digest(token_files.write_token_shards(read_table(spark, data_dir, "documents"), path, end_id=2))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
