@@ -137,17 +137,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
 
 
 def first_words(text: Column, words: Column) -> Column:
-    """``text`` up to its ``words``-th word, with its white space."""
+    """``text`` up to its ``words``-th word, with its white space but for any before the first word."""
     space = f"[ {WHITE_SPACE}]"
-    return F.array_join(F.slice(F.split(text, f"(?<={space})(?!{space})"), 1, words.cast("int")), "")
+    pieces = F.split(F.regexp_replace(text, f"^{space}+", ""), f"(?<={space})(?!{space})")
+    return F.array_join(F.slice(pieces, 1, words.cast("int")), "")
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them, the last time only as far as it does."""
-    drawn = mix.where("taken > 0").select(F.col(key).alias("mix_key"), F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
-    joined = docs.join(drawn, docs[key].eqNullSafe(F.col("mix_key")))
-    times = F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int")
-    copies = joined.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), times)))
-    left = F.col("mix_taken") - (F.col("mix_copy") - 1) * F.col("mix_size")
-    body = F.when(left >= F.col("mix_size"), F.col(text)).otherwise(first_words(F.trim(F.col(text)), left))
+    """The rows of ``docs`` as often as ``mix`` takes them, the last time only as far as it does.
+
+    Rows of equal key are all taken as often as the one taken most.
+    """
+    drawn = mix.where("taken > 0").groupBy(F.col(key).alias("mix_key")).agg(
+        F.max(F.struct("taken", "size")).alias("mix_draw"))
+    copies = docs.join(drawn, docs[key].eqNullSafe(F.col("mix_key"))).withColumn(
+        "mix_copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("mix_draw.taken") / F.col("mix_draw.size")).cast("int") - 1)))
+    left = F.col("mix_draw.taken") - F.col("mix_copy") * F.col("mix_draw.size")
+    body = F.when(left >= F.col("mix_draw.size"), F.col(text)).otherwise(first_words(F.col(text), left))
     return copies.withColumn(text, body).select(*docs.columns)

@@ -133,3 +133,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, ke
     names = placed.groupBy("component").agg(F.min("least").alias("component_id"))
     named = placed.join(names, "component").select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` names their near-duplicate group: one document of each.
+
+    Rows with a null key can't be told apart and all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle, radius, key, text)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    return docs.join(copies, key, "left_anti").select(*docs.columns)

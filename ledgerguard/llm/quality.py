@@ -119,3 +119,9 @@ def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text"
     return measured.select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), kept.otherwise(True).alias("kept"))
+
+
+def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass all quality rules, with all their columns."""
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("body"))
+    return apply_quality_rules(whole, key="row", text="body").where("kept").select("row.*")

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.llm import mixing, near_duplicates, page_text, personal_data, quality, sharding, token_files
+from ledgerguard.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    page_text,
+    personal_data,
+    quality,
+    sharding,
+    token_files,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +63,18 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    return decontamination.find_benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from nine tenths of them."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"))
