@@ -124,4 +124,6 @@ def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text"
 def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass all quality rules, with all their columns."""
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("body"))
-    return apply_quality_rules(whole, key="row", text="body").where("kept").select("row.*")
+    # Spark would move a plain filter below the measures and repeat them all there; it can't move one on a row number.
+    judged = apply_quality_rules(whole, key="row", text="body").withColumn("number", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("number") >= 0)).select("row.*")
