@@ -166,7 +166,6 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()  # sent with the job: executors need no copy of the file
-    digits = max(Tokenizer.from_str(tokenizer).get_vocab_size() - 1, end_id).bit_length()
     end = struct.pack("<I", end_id)
     schema = StructType([
         StructField("range", IntegerType()), StructField("shard", IntegerType()),
@@ -174,7 +173,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
         StructField("length", LongType()), StructField("digits", IntegerType()), StructField("planes", BinaryType())])
     arrow_schema = to_arrow_schema(schema)
 
-    def shard(part: int, number: int, keys: list, ids: list[bytes]) -> pa.RecordBatch:
+    def shard(part: int, number: int, keys: list, ids: list[bytes], digits: int) -> pa.RecordBatch:
         ends = np.cumsum([len(one) // 4 for one in ids])
         matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"), digits)
         row = {"range": part, "shard": number, "keys": keys, "ends": ends.tolist(), "length": matrix.length, "digits": digits,
@@ -183,6 +182,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number, keys, ids, held = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0, [], [], 0
+        digits = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
@@ -191,10 +191,10 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
                     ids.append(encoded + end)
                     held += len(encoded) // 4 + 1
                     if held >= SHARD_TOKENS:
-                        yield shard(part, number, keys, ids)
+                        yield shard(part, number, keys, ids, digits)
                         number, keys, ids, held = number + 1, [], [], 0
         if keys:
-            yield shard(part, number, keys, ids)
+            yield shard(part, number, keys, ids, digits)
 
     whole = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("body"))
     size = whole.agg(F.sum(F.octet_length("body"))).first()[0] or 0
