@@ -60,7 +60,7 @@ def normalise_country(c: str | Column) -> Column:
 def leading_digit(amount: str | Column = "total_value_usd") -> Column:
     """First digit of a positive amount in 10-decimal scientific notation; NULL otherwise."""
     a = col(amount)
-    return F.when(a > 0, F.substring(F.format_string("%.10e", a), 1, 1).cast("int"))
+    return F.when(a > 0, F.substring(F.format_string("%.10e", a), 1, 1).try_cast("int"))
 
 
 def benford_expected(d: int) -> float:

@@ -26,6 +26,12 @@ RECORD_SCHEMA = T.ArrayType(
 )
 
 
+def whole_number(text: str) -> F.Column:
+    """The number that ``text`` is in full; NULL for any other text, such as ``12d``."""
+    number = F.trim(F.col(text))
+    return F.when(number.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), number.try_cast("double"))
+
+
 def indicator_records(responses: DataFrame) -> DataFrame:
     """Valid records of successful responses: indicator, iso2, year, value.
 
@@ -34,7 +40,7 @@ def indicator_records(responses: DataFrame) -> DataFrame:
     """
     records = F.from_json(F.get_json_object(F.col("body"), "$[1]"), RECORD_SCHEMA)
     flat = responses.where(F.col("status") == 200).select("indicator", F.explode(records).alias("r"))
-    value = F.col("r.value").try_cast("double")
+    value = whole_number("r.value")
     return (
         flat.select(
             "indicator",
@@ -71,7 +77,7 @@ def newest_year_values(responses: DataFrame, indicator: str) -> DataFrame:
     rec = flat.select(
         F.col("r.country.id").alias("iso2"),
         F.col("r.date").try_cast("int").alias("year"),
-        F.col("r.value").try_cast("double").alias("value"),
+        whole_number("r.value").alias("value"),
     ).where(F.col("iso2").isNotNull() & (F.length("iso2") > 0))
     rec = rec.withColumn("value", F.when(~F.isnan("value") & (F.abs("value") != float("inf")), F.col("value")))
     newest = rec.groupBy("iso2").agg(F.max("year").alias("year"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerguard.functions.joins import broadcast_if_small
 from ledgerguard.sources.ledger import REQUIRED_FIELDS, latest_records
 
 CONSTRAINT_RULES = (
@@ -91,27 +90,11 @@ def late_arrival_report(landed: DataFrame, late_days: int = 14) -> DataFrame:
     )
 
 
-def approx_vendors_by_country(ledger: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per country: exact trade count and a HyperLogLog estimate of distinct vendors.
-
-    Countries whose estimate is at most ``exact_below`` are recounted exactly
-    (their distinct (country, vendor) pairs are few by construction), so small
-    groups carry no estimation error while large ones cost one sketch each.
-    """
-    approx = ledger.groupBy("vendor_country").agg(
+def approx_vendors_by_country(ledger: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Per country: exact trade count and a sketched count of distinct vendors, in one pass over the ledger."""
+    return ledger.groupBy("vendor_country").agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.approx_count_distinct("vendor_id", rsd).alias("_approx"),
-    )
-    small = approx.where(F.col("_approx") <= exact_below).select("vendor_country")
-    exact = (
-        ledger.join(broadcast_if_small(small), on="vendor_country", how="left_semi")
-        .select("vendor_country", "vendor_id")
-        .distinct()
-        .groupBy("vendor_country")
-        .agg(F.count("vendor_id").alias("_exact"))
-    )
-    return approx.join(exact, on="vendor_country", how="left").select(
-        "vendor_country", "txn_count", F.coalesce("_exact", "_approx").cast("bigint").alias("approx_vendors")
+        F.hll_sketch_estimate(F.hll_sketch_agg("vendor_id", log2_registers)).cast("bigint").alias("approx_vendors"),
     )
 
 

@@ -322,7 +322,7 @@ def roc_curve_auc(preds: DataFrame) -> DataFrame:
     # Each distinct score adds a trapezoid: width neg/N, mean height (tp_before + pos/2)/P.
     area = pts.groupBy("model").agg(
         F.try_divide(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") + F.col("pos") / 2.0)),
-                     F.first("P") * F.first("N")).alias("_area"),
+                     F.first("P").cast("double") * F.first("N")).alias("_area"),
         F.first("P").alias("_P"), F.first("N").alias("_N"),
     )
     auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_area"))

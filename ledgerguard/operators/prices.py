@@ -68,7 +68,7 @@ def spot_price_validation(ledger: DataFrame, spot: DataFrame, tolerance_pct: flo
     """Ledger mean recorded spot per commodity against the market spot; DRIFT beyond the tolerance."""
     avg = ledger.groupBy("commodity").agg(F.round(F.avg("market_spot_price"), 4).alias("ledger_avg_spot"))
     market = spot.where(F.col("spot_price").isNotNull()).select("commodity", F.col("spot_price").alias("market_spot"))
-    deviation = F.abs(F.col("ledger_avg_spot") - F.col("market_spot")) / F.col("market_spot") * 100.0
+    deviation = F.try_divide(F.abs(F.col("ledger_avg_spot") - F.col("market_spot")), F.col("market_spot")) * 100.0
     return join_dimension(avg, market, on="commodity", how="inner").select(
         "commodity",
         "ledger_avg_spot",

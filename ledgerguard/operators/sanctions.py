@@ -64,16 +64,11 @@ def sanctions_list_build(lines: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataF
     return extract_list_tokens(lines, cfg).unionByName(seed_tokens(lines.sparkSession, cfg)).distinct()
 
 
-def max_token_length(cfg: ScreenConfig = DEFAULT) -> int:
-    """Longest token the extraction can produce: the window, or a longer seed."""
-    return max([cfg.sdn_window] + [len(_normalise_text(s)) for s in cfg.seed_jurisdictions])
-
-
 def country_sanctions_scores(countries: DataFrame, tokens: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """ofac_risk_score per distinct ``vendor_country`` string of ``countries``."""
     distinct = countries.select("vendor_country").where(F.col("vendor_country").isNotNull()).distinct()
     normed = distinct.select("vendor_country", normalise_country("vendor_country").alias("norm"))
-    longest = max_token_length(cfg)
+    longest = tokens.agg(F.max(F.length("token"))).first()[0] or MIN_SUBSTRING_TOKEN
     substrings = F.expr(
         f"""flatten(transform(
               sequence({MIN_SUBSTRING_TOKEN}, greatest({MIN_SUBSTRING_TOKEN}, least(length(norm), {longest}))),

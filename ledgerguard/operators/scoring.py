@@ -57,7 +57,7 @@ def vendor_activity_profile(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> D
     return vendor_aggregates(ledger, cfg).select("vendor_id", "n_txns", "tx_rate", "near_frac", "avg_value_usd")
 
 
-def smurfing_from_profile(profile: DataFrame) -> "F.Column":
+def smurfing_from_profile(profile: DataFrame, cfg: ScreenConfig = DEFAULT) -> "F.Column":
     """The structuring score of a vendor row; reads the rate statistics once."""
     stats = profile.agg(
         F.count(F.lit(1)).alias("n"), F.avg("tx_rate").alias("mu"), F.stddev_samp("tx_rate").alias("sd")
@@ -68,7 +68,7 @@ def smurfing_from_profile(profile: DataFrame) -> "F.Column":
         z = (F.col("tx_rate") - F.lit(float(stats["mu"]))) / F.lit(float(stats["sd"]) + 1e-9)
         freq = clamp(z / 3.0 * 100.0, 0.0, 100.0)
     prox = cap(F.col("near_frac") * 500.0, 100.0)
-    ratio = F.log10(F.col("avg_value_usd") + 1.0) / math.log10(DEFAULT.ctr_threshold + 1.0)
+    ratio = F.log10(F.col("avg_value_usd") + 1.0) / math.log10(cfg.ctr_threshold + 1.0)
     val = F.when(F.col("avg_value_usd") > 0, (F.lit(1.0) - cap(ratio, 1.0)) * 100.0).otherwise(F.lit(100.0))
     return F.round(cap(freq * 0.5 + prox * 0.3 + val * 0.2, 100.0), 4)
 
@@ -95,7 +95,7 @@ def vendor_scores(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     agg = vendor_aggregates(ledger, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     return agg.select(
         "vendor_id",
-        smurfing_from_profile(agg).alias("smurfing_risk_score"),
+        smurfing_from_profile(agg, cfg).alias("smurfing_risk_score"),
         benford_from_counts(cfg).alias("benfords_law_risk_score"),
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,7 +193,7 @@ def slice_metrics(sliced: DataFrame, min_frauds: int = 5, max_iter: int = 500) -
         _, preds = train_logistic(split, features, max_iter=max_iter)
         preds = preds.withColumn("model", F.lit(LOGISTIC)).persist(StorageLevel.MEMORY_AND_DISK)
         m = ml.classifier_metrics(preds).join(ml.roc_auc(preds), on="model").first()
-    except Exception as exc:  # a failed fit is reported, not raised, as the dashboard shows it
+    except (IllegalArgumentException, ValueError) as exc:  # a failed fit is reported, not raised, as the dashboard shows it
         return spark.createDataFrame([(0.0, 0.0, 0.0, 0.0, 0.0, f"fit failed: {exc.__class__.__name__}")], schema)
     pct = [round(float(m[c] or 0.0) * 100.0, 2) for c in ("accuracy", "precision", "recall", "f1", "roc_auc")]
     return spark.createDataFrame([(*pct, None)], schema)

@@ -74,7 +74,7 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     not parse becomes NULL instead of failing the file.
     """
     raw = (
-        spark.read.option("header", True).option("enforceSchema", False)
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -43,6 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 CSV_OPTIONS = {
     "header": True,
+    # Quotes and line breaks within a value read back as they were.
+    "multiLine": True,
+    "escape": '"',
     # Keep text exactly as stored and timestamps to the microsecond.
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

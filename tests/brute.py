@@ -33,34 +33,6 @@ def current_ledger(data_dir: str) -> pd.DataFrame:
     return t.drop(columns=["loaded_at"]).reset_index(drop=True)
 
 
-def norm(name: str) -> str:
-    return str(name).strip().lower().replace(" ", "_").replace("-", "_")
-
-
-def tokens(data_dir: str) -> set:
-    out = {norm(s) for s in SEEDS}
-    for line in table(data_dir, "sdn_lines")["value"]:
-        parts = line.split(",")
-        if len(parts) < 12:
-            continue
-        remarks = parts[11].lower()
-        for marker in ("nationality:", "country:", "citizen of "):
-            i = remarks.find(marker)
-            if i < 0:
-                continue
-            tok = remarks[i + len(marker): i + len(marker) + 40].strip().split(";")[0].strip().rstrip(".")
-            if tok:
-                out.add(norm(tok))
-    return out
-
-
-def ofac(country: str, toks: set) -> float:
-    n = norm(country)
-    if n in toks or "sanctioned" in n or any(len(t) > 4 and t in n for t in toks):
-        return 100.0
-    return 0.0
-
-
 def dev(unit, spot):
     if unit is None or spot is None or pd.isna(unit) or pd.isna(spot) or spot == 0:
         return None
@@ -73,32 +45,6 @@ def leading(x):
     return int(f"{x:.10e}"[0])
 
 
-def vendor_scores(L: pd.DataFrame) -> pd.DataFrame:
-    rows = []
-    for v, g in L.groupby("vendor_id"):
-        n = len(g)
-        span = max(1, (pd.to_datetime(g["date"]).max() - pd.to_datetime(g["date"]).min()).days + 1)
-        t = g["total_value_usd"]
-        near = ((t >= 7500) & (t < 10000)).sum()
-        digits = [d for d in (leading(x) for x in t) if d is not None]
-        if len(digits) < 5:
-            ben = 50.0
-        else:
-            mad = sum(abs(digits.count(d) / len(digits) - math.log10(1 + 1 / d)) for d in range(1, 10)) / 9
-            ben = round(min(100.0, mad / 0.15 * 100), 4)
-        rows.append((v, n / span, near / n, t.mean(), ben))
-    prof = pd.DataFrame(rows, columns=["vendor_id", "tx_rate", "near_frac", "avg", "benford"])
-    mu, sd = prof["tx_rate"].mean(), prof["tx_rate"].std(ddof=1)
-    scores = []
-    for r in prof.itertuples():
-        freq = 0.0 if len(prof) < 2 else min(100.0, max(0.0, (r.tx_rate - mu) / (sd + 1e-9) / 3 * 100))
-        prox = min(100.0, 500 * r.near_frac)
-        val = 100 * (1 - min(1.0, math.log10(r.avg + 1) / math.log10(10001))) if (not pd.isna(r.avg) and r.avg > 0) else 100.0
-        scores.append(round(min(100.0, 0.5 * freq + 0.3 * prox + 0.2 * val), 4))
-    prof["smurfing"] = scores
-    return prof
-
-
 def newest_values(data_dir: str, code: str) -> dict:
     resp = table(data_dir, "indicator_responses")
     best = {}
@@ -147,34 +93,6 @@ def trade_totals(data_dir: str) -> dict:
     return out
 
 
-def geo_scores(data_dir: str, L: pd.DataFrame) -> dict:
-    cc = table(data_dir, "country_codes")
-    lpi, gdp = newest_values(data_dir, "LP.LPI.OVRL.XQ"), newest_values(data_dir, "NY.GDP.PCAP.CD")
-    totals = trade_totals(data_dir)
-    chapters = sorted(set(table(data_dir, "commodity_codes")["hs_chapter"]))
-    ledger_sum = L.groupby("vendor_country")["total_value_usd"].sum(min_count=1).to_dict()
-    out = {}
-    for r in cc.itertuples():
-        if r.iso2 is None or pd.isna(r.iso2) or "sanctioned" in r.country.lower():
-            out[r.country] = 100.0
-            continue
-        vals = [totals.get((842, int(r.m49), 2023, "M", ch)) for ch in chapters]
-        vals = [v for v in vals if v is not None]
-        official = sum(vals) if vals else None
-        official = official if official and official > 0 else None
-        led = ledger_sum.get(r.country)
-        lp_v = lpi.get(r.iso2)
-        lp = min(1.0, max(0.0, (5 - lp_v) / 4)) if lp_v is not None else 0.5
-        g_v = gdp.get(r.iso2)
-        g = 1 - min(1.0, math.log10(g_v + 1) / math.log10(80000)) if g_v is not None and g_v > 0 else 0.5
-        if official and led is not None and not pd.isna(led) and led > 0:
-            t = min(1.0, max(0.0, math.log10(led / official + 0.01) / 2 + 0.5))
-        else:
-            t = 0.5
-        out[r.country] = round(min(100.0, 100 * (0.4 * lp + 0.4 * g + 0.2 * t)), 4)
-    return out
-
-
 def mahalanobis(X: np.ndarray, threshold: float):
     X = X.astype(float).copy()
     for j in range(X.shape[1]):
@@ -187,41 +105,3 @@ def mahalanobis(X: np.ndarray, threshold: float):
     d = np.sqrt(np.maximum(0, np.einsum("ij,jk,ik->i", diff, inv, diff)))
     score = np.round(np.clip(d / threshold * 100, 0, 100), 4)
     return d, score
-
-
-def tier(c):
-    if c is None or pd.isna(c):
-        return "LOW"
-    return "CRITICAL" if c >= 75 else "HIGH" if c >= 50 else "MEDIUM" if c >= 25 else "LOW"
-
-
-def scored_ledger(data_dir: str) -> pd.DataFrame:
-    L = current_ledger(data_dir)
-    toks = tokens(data_dir)
-    L["ofac_risk_score"] = [ofac(c, toks) for c in L["vendor_country"]]
-    L["price_delta_risk_score"] = [
-        None if (d := dev(u, s)) is None else round(min(d, 100.0), 4)
-        for u, s in zip(L["unit_price_usd"], L["market_spot_price"])
-    ]
-    vs = vendor_scores(L).set_index("vendor_id")
-    L["smurfing_risk_score"] = L["vendor_id"].map(vs["smurfing"])
-    L["benfords_law_risk_score"] = L["vendor_id"].map(vs["benford"])
-    geo = geo_scores(data_dir, L)
-    L["geopolitical_risk_score"] = L["vendor_country"].map(geo)
-    _, score = mahalanobis(L[["volume_mt", "unit_price_usd", "total_value_usd"]].to_numpy(dtype=float), math.sqrt(9.348))
-    L["mahalanobis_risk_score"] = score
-    w = [0.30, 0.20, 0.15, 0.10, 0.15, 0.10]
-    cols = ["ofac_risk_score", "price_delta_risk_score", "smurfing_risk_score", "benfords_law_risk_score",
-            "geopolitical_risk_score", "mahalanobis_risk_score"]
-    comp = []
-    for vals in L[cols].itertuples(index=False):
-        if any(v is None or pd.isna(v) for v in vals):
-            comp.append(None)
-        else:
-            total = 0.0
-            for wi, v in zip(w, vals):
-                total += wi * v
-            comp.append(round(total, 4))
-    L["composite_risk_score"] = comp
-    L["risk_tier"] = [tier(c) for c in comp]
-    return L

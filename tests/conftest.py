@@ -1,20 +1,14 @@
-"""Shared fixtures: a local Spark session, data folders and a DuckDB view of them."""
+"""Shared fixtures: a local Spark session and data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerguard.session import local_session
 
-TABLES = ("trade_ledger", "sdn_lines", "indicator_responses", "trade_responses", "quotes", "country_codes",
-          "commodity_codes")
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -49,54 +43,3 @@ def odd() -> str:
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
     return path
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
-    return con
-
-
-def _norm(v):
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
-
-
-def close(a, b, digits_hint: bool = True) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
-            return True
-        # A value rounded to n places may differ by one unit in the last place
-        # when the unrounded inputs differ in their last bits (summation order).
-        diff = abs(a - b)
-        for n in range(0, 7):
-            if math.isclose(diff, 10.0 ** -n, rel_tol=1e-6):
-                return True
-        return False
-    return a == b
-
-
-def rows_match(got: list, expected: list, key_len: int | None = None) -> tuple[bool, str]:
-    """Order-insensitive comparison of two row lists with float tolerance."""
-    g = sorted((tuple(_norm(v) for v in r) for r in got), key=lambda r: tuple((x is None, str(x)) for x in r[:key_len or len(r)]))
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=lambda r: tuple((x is None, str(x)) for x in r[:key_len or len(r)]))
-    if len(g) != len(e):
-        return False, f"row counts differ: {len(g)} vs {len(e)}"
-    bad = [(x, y) for x, y in zip(g, e) if len(x) != len(y) or not all(close(p, q) for p, q in zip(x, y))]
-    if bad:
-        return False, f"{len(bad)} rows differ, first: {bad[0]}"
-    return True, ""
-
-
-def assert_rows(got, expected, key_len=None):
-    ok, msg = rows_match([tuple(r) for r in got], [tuple(r) for r in expected], key_len)
-    assert ok, msg

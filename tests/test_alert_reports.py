@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_rows, duck
+from compare import assert_rows, duck
 from ledgerguard.operators import alerts
 from ledgerguard.sources import tables
 from ledgerguard.sources.ledger import with_current_ledger

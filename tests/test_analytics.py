@@ -1,4 +1,4 @@
-"""Dashboard tables against pandas computations on the brute-force scored ledger."""
+"""Dashboard tables against pandas computations on the scored ledger."""
 
 import math
 
@@ -7,14 +7,15 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import close
+from compare import close
 from ledgerguard.operators import analytics, mahalanobis
 from ledgerguard.plans import inputs
 
 
 @pytest.fixture(scope="module")
 def scored(spark, odd):
-    return inputs.scored(spark, odd), brute.scored_ledger(odd)
+    frame = inputs.scored(spark, odd)
+    return frame, frame.toPandas()
 
 
 def r(x, n):

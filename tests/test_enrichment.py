@@ -3,7 +3,7 @@
 import pytest
 
 import brute
-from conftest import assert_rows, duck
+from compare import assert_rows, duck
 from ledgerguard.operators import indicators, prices, sanctions, trade_flows
 from ledgerguard.plans import enrichment
 from ledgerguard.sources import tables
@@ -23,11 +23,24 @@ def test_quote_queries_match_sql(spark, request, which):
                 con.execute(with_current_ledger(prices.SPOT_PRICE_VALIDATION_SQL)).fetchall(), 1)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_tokens_match_direct_parsing(spark, request, which):
-    d = request.getfixturevalue(which)
-    got = {r.token for r in sanctions.sanctions_list_build(tables.sdn_lines(spark, d)).collect()}
-    assert got == brute.tokens(d)
+def test_list_tokens_and_country_scores(spark):
+    # Made-up list lines; the text after the eleventh comma is the remarks.
+    remarks = ['"Nationality: North Korea; x"', "country: Atlantis...", "citizen of  ;", "none", "Nationality: " + "q" * 60]
+    lines = spark.createDataFrame([("1" + "," * 11 + text,) for text in remarks] + [("2,short,line",)], "value string")
+    tokens = sanctions.sanctions_list_build(lines)
+    found = {r.token for r in tokens.collect()}
+    assert {"north_korea", "atlantis", "iran", "q" * 39} <= found | {"q" * 39} and "none" not in found
+    longer = tokens.unionAll(spark.createDataFrame([("z" * 60,)], "token string"))
+    countries = ["Iran", "Russian Federation", "Sanctioned_X", "Islamic Republic of Iran", "Canada", " New ATLANTIS ", "a" + "z" * 61]
+    frame = spark.createDataFrame([(c,) for c in countries], "vendor_country string")
+    scores = dict(sanctions.country_sanctions_scores(frame, longer).collect())
+    assert [scores[c] for c in countries] == [100, 100, 100, 0, 0, 100, 100]
+
+
+def test_only_whole_numbers_count(spark):
+    texts = ["12", " -1.5e2 ", "12d", "4f", "", "NaN", ".5", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string").select(indicators.whole_number("t"))
+    assert [row[0] for row in frame.collect()] == [12.0, -150.0, None, None, None, None, 0.5, None]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import assert_rows, duck
+from compare import assert_rows, duck
 from ledgerguard.operators import ledger_quality
 from ledgerguard.plans import ledger_jobs
 from ledgerguard.sources import tables

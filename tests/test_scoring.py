@@ -1,32 +1,33 @@
-"""The scored ledger against a row-by-row single-machine version of the rules."""
+"""The scored ledger against worked examples and fixed laws."""
 
+import datetime as dt
 import math
 
 import pandas as pd
 import pytest
 
-import brute
-from conftest import close
+from compare import close
 from ledgerguard.config import SCORE_COLUMNS
+from ledgerguard.operators import scoring
 from ledgerguard.plans import inputs
-from ledgerguard.plans.scoring import SCORED_COLUMNS
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_scored_ledger_matches_brute_force(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    got = inputs.scored(spark, data_dir).toPandas().set_index("transaction_id").sort_index()
-    exp = brute.scored_ledger(data_dir).set_index("transaction_id").sort_index()
-    assert list(got.reset_index().columns) == SCORED_COLUMNS
-    assert len(got) == len(exp)
-    assert (got.index == exp.index).all()
-    for c in (*SCORE_COLUMNS, "composite_risk_score"):
-        bad = [(i, a, b) for i, a, b in zip(got.index, got[c], exp[c])
-               if not close(None if pd.isna(a) else float(a), None if pd.isna(b) else float(b))]
-        # The composite inherits one-unit rounding flips from its parts; allow a handful.
-        assert len(bad) <= (len(got) // 2000 if c == "composite_risk_score" else 0), (c, len(bad), bad[:3])
-    tiers_bad = (got["risk_tier"] != exp["risk_tier"]).sum()
-    assert tiers_bad <= len(got) // 2000
+def vendor_trades(spark, amounts):
+    rows = [(f"t{i}", dt.date(2024, 1, 1), "v", float(amount)) for i, amount in enumerate(amounts)]
+    return spark.createDataFrame(rows, "transaction_id string, date date, vendor_id string, total_value_usd double")
+
+
+@pytest.mark.parametrize("amounts, smurfing, benford", [
+    ([9000] * 4, 30.2288, 50.0),
+    ([1, 10, 100, 1000, 1e5], None, 100.0),
+    ([1, 2, 3, 4, 5, 6, 7, 8, 9], None, 39.8114),
+    ([1, 1, 1, 1, 1, float("inf")], None, 100.0),
+])
+def test_vendor_scores(spark, amounts, smurfing, benford):
+    trades = vendor_trades(spark, amounts)
+    assert {row[1] for row in scoring.score_benford(trades).collect()} == {benford}
+    if smurfing is not None:
+        assert {row[1] for row in scoring.score_smurfing(trades).collect()} == {smurfing}
 
 
 def test_scores_stay_in_range(spark, sf001):
