@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
-import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ from ledgerguard.sources.sinks import checkpoint_root
 #: Text bytes for each range of documents, and token ids for each shard within it.
 RANGE_BYTES = 48_000_000
 SHARD_TOKENS = 4_000_000
-CACHED_WORDS = 1_000_000
+#: Text bytes whose words are encoded once, and words for each call of the tokenizer.
+STEP_BYTES = 32_000_000
+JOINED_WORDS = 2000
 BLOCK_BYTES = 64
 
 
@@ -45,6 +47,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, numbers: np.ndarray, digits: int) -> WaveletMatrix:
         planes = np.zeros((digits, -(-len(numbers) // 8)), np.uint8)
+        numbers = numbers.astype(np.min_scalar_type((1 << digits) - 1))
         for plane, digit in enumerate(range(digits - 1, -1, -1)):
             bit = (numbers >> digit & 1).astype(bool)
             planes[plane] = np.packbits(bit)
@@ -117,41 +120,59 @@ class WaveletMatrix:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words.
+    """Encodes texts by their distinct words.
 
     Byte-level vocabularies cut a text before each space that follows another
-    character than white space, and between a letter or digit and a full stop
-    or comma. So the ids of such pieces, end to end, are those of the text.
-    Texts with other white space before a space are encoded whole.
+    character than white space. So the ids of such pieces, end to end, are
+    those of the text. Texts with white space before a space or at their end
+    are encoded whole.
     """
 
+    WHOLE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]( |\z)"
+
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.after_space: dict[str, bytes] = {}
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in encoded)]
-
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words`` that follow a space."""
-        stems = {word: stem if (stem := word.rstrip(".,")) and stem[-1].isalnum() else word for word in words}
-        new = list(set(stems.values()) - self.after_space.keys())
-        self.after_space.update(zip(new, self.encode_all([" " + stem for stem in new]), strict=True))
-        ends = list({word[len(stem):] for word, stem in stems.items()})
-        ids = dict(zip(ends, self.encode_all(ends), strict=True))
-        self.after_space.update((word, self.after_space[stem] + ids[word[len(stem):]]) for word, stem in stems.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers."""
-        pieces = [[text] if re.search(r"\s ", text) else text.split(" ") for text in texts]
-        if len(self.after_space) > CACHED_WORDS:
-            self.after_space.clear()
-        self.learn(set().union(*(text[1:] for text in pieces)) - self.after_space.keys())
-        starts = self.encode_all([text[0] for text in pieces])
-        return [start + b"".join(map(self.after_space.__getitem__, text[1:])) for start, text in zip(starts, pieces, strict=True)]
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a character stands for a byte
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        return [np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
+
+    def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words``, each with a space before it, and where each word's end."""
+        ids = np.concatenate(self.encode_all(" " + " ".join(some) for some in batched(words.to_pylist(), JOINED_WORDS)))
+        reached, ends = self.n_bytes[ids].cumsum(), (pc.binary_length(words).to_numpy() + 1).cumsum(dtype=np.int64)
+        after = np.searchsorted(reached, ends)
+        if (reached[after] != ends).any():
+            raise ValueError("token files need a byte-level vocabulary")
+        return ids, after + 1
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """Ids of each text."""
+        whole = pc.match_substring_regex(texts, self.WHOLE)
+        parted = iter(self._encode_parted(texts.filter(pc.invert(whole))))
+        encoded = iter(self.encode_all(texts.filter(whole).to_pylist()))
+        return [next(encoded if one else parted) for one in whole.to_pylist()]
+
+    def _encode_parted(self, texts: pa.StringArray) -> list[np.ndarray]:
+        parts = pc.split_pattern(texts, " ", max_splits=1)
+        firsts = self.encode_all(pc.list_element(parts, 0).to_pylist())
+        rest = pc.list_flatten(pc.list_slice(parts, 1))
+        has_rest = pc.equal(pc.list_value_length(parts), 2).to_pylist()
+        if not len(rest):
+            return firsts
+        split = pc.split_pattern(rest, " ")
+        words = split.flatten().dictionary_encode()
+        ids, ends = self.encode_words(words.dictionary)
+        place, lengths = words.indices.to_numpy(), np.diff(ends, prepend=0)
+        length = lengths[place]
+        after = length.cumsum()
+        joined = ids[np.repeat(ends[place] - after, length) + np.arange(after[-1])]
+        others = iter(np.split(joined, after[split.offsets.to_numpy()[1:-1] - 1]))
+        return [np.concatenate([first, next(others)]) if more else first for first, more in zip(firsts, has_rest, strict=True)]
 
 
 def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_dir: str | None = None, key: str = "doc_id",
@@ -166,16 +187,16 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()  # sent with the job: executors need no copy of the file
-    end = struct.pack("<I", end_id)
+    end = np.array([end_id], np.uint32)
     schema = StructType([
         StructField("range", IntegerType()), StructField("shard", IntegerType()),
         StructField("keys", ArrayType(docs.schema[key].dataType)), StructField("ends", ArrayType(LongType())),
         StructField("length", LongType()), StructField("digits", IntegerType()), StructField("planes", BinaryType())])
     arrow_schema = to_arrow_schema(schema)
 
-    def shard(part: int, number: int, keys: list, ids: list[bytes], digits: int) -> pa.RecordBatch:
-        ends = np.cumsum([len(one) // 4 for one in ids])
-        matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"), digits)
+    def shard(part: int, number: int, keys: list, ids: list[np.ndarray], digits: int) -> pa.RecordBatch:
+        ends = np.cumsum([len(one) for one in ids])[1::2]
+        matrix = WaveletMatrix.build(np.concatenate(ids), digits)
         row = {"range": part, "shard": number, "keys": keys, "ends": ends.tolist(), "length": matrix.length, "digits": digits,
                "planes": matrix.planes.tobytes()}
         return pa.RecordBatch.from_pylist([row], schema=arrow_schema)
@@ -184,12 +205,13 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
         encoder, part, number, keys, ids, held = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0, [], [], 0
         digits = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
-                for one, encoded in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist()), strict=True):
+            steps = pc.binary_length(batch.column(1)).to_numpy().cumsum(dtype=np.int64) // STEP_BYTES
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), batch.num_rows]):
+                some = batch.slice(start, stop - start)
+                for one, encoded in zip(some.column(0).to_pylist(), encoder.encode(some.column(1)), strict=True):
                     keys.append(one)
-                    ids.append(encoded + end)
-                    held += len(encoded) // 4 + 1
+                    ids += [encoded, end]
+                    held += len(encoded) + 1
                     if held >= SHARD_TOKENS:
                         yield shard(part, number, keys, ids, digits)
                         number, keys, ids, held = number + 1, [], [], 0
