@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerguard.sources.sinks import materialize
 
@@ -49,69 +51,81 @@ def bigram_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(32)
 
 
-def _number_chunk(chunk: int, texts: list[tuple[object, int, np.ndarray]], buckets: int) -> list[dict]:
-    """The chunk's distinct words and word pairs with their counts, by bucket, and its texts as numbers of pairs."""
-    tokens = np.concatenate([hashes for _, _, hashes in texts])
-    sizes = np.array([len(hashes) for _, _, hashes in texts])
-    first = np.concatenate([[0], sizes.cumsum()[:-1]])
-    fold = np.repeat([fold for _, fold, _ in texts], sizes)
-    words, word = np.unique(tokens, return_inverse=True)
-    end = np.searchsorted(words, END)
-    context = np.roll(word, 1)
-    context[first] = end
-    pairs, pair = np.unique(context.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64), return_inverse=True)
-    of_context, of_word = (pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32)
-    rows = []
-    for order, keys, number in ((1, words, word), (2, bigram_keys(words[of_context], words[of_word]), pair)):
-        rest = np.bincount(number[fold > TUNING], minlength=len(keys)).astype(np.uint32)
-        tuning = np.bincount(number[fold == TUNING], minlength=len(keys)).astype(np.uint32)
-        for bucket in range(buckets):
-            own = np.flatnonzero(keys % np.uint64(buckets) == bucket)
-            own = own[np.argsort(keys[own])]
-            if len(own):
-                rows.append({"chunk": chunk, "order": order, "bucket": bucket, "keys": pack(rises(keys[own])),
-                             "rest": pack(rest[own]), "tuning": pack(tuning[own]), "places": pack(own.astype(np.uint32))})
-    sorted_pairs = np.concatenate([rises(np.sort(pair[a:a + n]).astype(np.uint32)) for a, n in zip(first, sizes, strict=True)])
-    held = np.bincount(pair[fold == TUNING], minlength=len(pairs)).astype(np.uint32)
-    rows.append({"chunk": chunk, "order": 0, "names": [name for name, _, _ in texts], "folds": [fold for _, fold, _ in texts],
-                 "sizes": sizes.tolist(), "texts": pack(sorted_pairs), "contexts": pack(rises(of_context)),
-                 "words": pack(of_word), "tuning": pack(held)})
-    return rows
-
-
-def _chunks(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame:
+def _chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Runs of whole texts: their distinct words' hashes in order, and each token's place among them."""
     kind = docs.schema[key].dataType
-    schema = (f"chunk long, order int, bucket int, keys binary, rest binary, tuning binary, places binary, names array<{kind.simpleString()}>, "
-              "folds array<int>, sizes array<long>, texts binary, contexts binary, words binary")
+    schema = f"chunk long, names array<{kind.simpleString()}>, folds array<int>, sizes array<long>, words binary, tokens binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        binary, number = pa.binary(), TaskContext.get().partitionId() << 32
-        held, texts = 0, []
-        arrow = None
+        number = TaskContext.get().partitionId() << 32
+        held, texts, arrow = 0, [], None
 
-        def batch_of(rows: list[dict]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist(rows, schema=arrow)
+        def chunk() -> pa.RecordBatch:
+            names, folds, tokens = zip(*texts, strict=True)
+            words, word = np.unique(np.concatenate(tokens), return_inverse=True)
+            return pa.RecordBatch.from_pylist([{
+                "chunk": number, "names": names, "folds": folds, "sizes": list(map(len, tokens)), "words": pack(rises(words)),
+                "tokens": pack(word.astype(np.uint32))}], schema=arrow)
 
         for batch in batches:
             arrow = arrow or pa.schema([
-                ("chunk", pa.int64()), ("order", pa.int32()), ("bucket", pa.int32()), ("keys", binary), ("rest", binary),
-                ("tuning", binary), ("places", binary), ("names", pa.list_(batch.schema.types[0])), ("folds", pa.list_(pa.int32())),
-                ("sizes", pa.list_(pa.int64())), ("texts", binary), ("contexts", binary), ("words", binary)])
+                ("chunk", pa.int64()), ("names", pa.list_(batch.schema.types[0])), ("folds", pa.list_(pa.int32())),
+                ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("tokens", pa.binary())])
             for name, fold, body in zip(*batch.columns, strict=True):
                 words = (body.as_py() or b"").lower().split()
                 hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
                 texts.append((name.as_py(), fold.as_py(), np.append(hashes, END)))
                 held += len(hashes) + 1
                 if held >= CHUNK_TOKENS:
-                    yield batch_of(_number_chunk(number, texts, buckets))
+                    yield chunk()
                     number, held, texts = number + 1, 0, []
         if texts:
-            yield batch_of(_number_chunk(number, texts, buckets))
+            yield chunk()
 
     fold = (F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % FOLDS).cast("int")
     return docs.select(key, fold, F.col(text).cast("binary")).mapInArrow(run, schema)
 
 
+class Chunk:
+    """A chunk's tokens: places of each token, the one before it and their pair among the sorted words and pairs."""
+
+    def __init__(self, row: dict) -> None:
+        self.sizes = np.array(row["sizes"])
+        self.first = self.sizes.cumsum() - self.sizes
+        self.fold = np.repeat(row["folds"], self.sizes)
+        self.words = unpack(row["words"]).cumsum(dtype=np.uint64)
+        self.word = unpack(row["tokens"])
+        self.context = np.roll(self.word, 1)
+        self.context[self.first] = np.searchsorted(self.words, END)
+        self.pairs, self.pair = np.unique(bigram_keys(self.words[self.context], self.words[self.word]), return_inverse=True)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _chunk_counts(chunks: DataFrame, buckets: int) -> DataFrame:
+    """Counts of every chunk's distinct words (order 1) and pairs (order 2), cut into ``buckets`` ranges of hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            chunk, counts = Chunk(row), []
+            for order, keys, place in ((1, chunk.words, chunk.word), (2, chunk.pairs, chunk.pair)):
+                rest, tuning = (np.bincount(place[own], minlength=len(keys)).astype(np.uint32)
+                                for own in (chunk.fold > TUNING, chunk.fold == TUNING))
+                bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                counts += [(order, int(bucket[a]), row["chunk"], pack(rises(keys[a:b])), pack(rest[a:b]), pack(tuning[a:b]))
+                           for a, b in pairwise([*starts.tolist(), len(keys)])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*counts, strict=True), (
+                    pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
+                names=["order", "bucket", "chunk", "keys", "rest", "tuning"])
+
+    return chunks.mapInArrow(run, "order int, bucket long, chunk long, keys binary, rest binary, tuning binary")
+
+
 def _add_up(bucket: pd.DataFrame) -> pd.DataFrame:
     """Corpus-wide counts of one bucket's keys, handed back to every chunk in its own order."""
     keys = [unpack(packed).cumsum(dtype=np.uint64) for packed in bucket["keys"]]
@@ -121,29 +135,19 @@ def _add_up(bucket: pd.DataFrame) -> pd.DataFrame:
     cuts = np.cumsum([len(own) for own in keys])[:-1]
     known = int(np.count_nonzero(totals[0] + totals[1]))
     return pd.DataFrame({
-        "chunk": bucket["chunk"], "order": bucket["order"], "places": bucket["places"],
-        "known": [known] + [0] * (len(keys) - 1),
+        "chunk": bucket["chunk"], "order": bucket["order"], "bucket": bucket["bucket"], "known": [known] + [0] * (len(keys) - 1),
         "rest": [pack(totals[0][own]) for own in np.split(place, cuts)],
         "tuning": [pack(totals[1][own]) for own in np.split(place, cuts)],
     })
 
 
-def _spread(counts: list[dict], order: int, length: int, names: tuple[str, ...]) -> np.ndarray:
-    """The counts of a chunk's words or pairs, put together from the buckets."""
-    whole = np.zeros(length)
-    for row in counts:
-        if row["order"] == order:
-            whole[unpack(row["places"])] = sum(unpack(row[name]).astype(float) for name in names)
-    return whole
-
-
-def _estimates(row: dict, names: tuple[str, ...], tokens: float) -> tuple[np.ndarray, ...]:
-    """Bucket of the context's count, the pair's and the word's maximum-likelihood estimates, and the word's count."""
-    contexts, words = unpack(row["contexts"]).cumsum(dtype=np.int64), unpack(row["words"])
-    single = _spread(row["counts"], 1, int(words.max()) + 1, names)
-    pairs = _spread(row["counts"], 2, len(words), names)
-    seen = single[contexts]
-    return np.log2(seen + 1).astype(int), pairs / np.maximum(seen, 1), single[words] / max(tokens, 1), single[words]
+def _estimates(chunk: Chunk, counts: list[dict], names: tuple[str, ...], tokens: float) -> tuple[np.ndarray, ...]:
+    """For each token: bucket of its context's count, the pair's and the word's maximum-likelihood estimates, and the word's count."""
+    counts = sorted(counts, key=lambda row: row["bucket"])
+    single, pairs = (sum(np.concatenate([unpack(row[name]) for row in counts if row["order"] == order]).astype(float) for name in names)
+                     for order in (1, 2))
+    seen, count = single[chunk.context], single[chunk.word]
+    return np.log2(seen + 1).astype(int), pairs[chunk.pair] / np.maximum(seen, 1), count / max(tokens, 1), count
 
 
 STEPS = 4.0
@@ -187,9 +191,9 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     by expectation-maximisation on a second tenth, against the counts of the
     other eight.
 
-    Tasks number the words and pairs of their own texts; only distinct ones
-    travel to be counted, and their totals travel back, so no word and no
-    pair, however common, gathers in one task.
+    Tasks count the distinct words and pairs of their own texts; these travel
+    once, as sorted hashes, to be added up, and only their totals travel back,
+    so no word and no pair, however common, gathers in one task.
 
     Returns ``key``, held_out, n_tokens, n_known, train_tokens, base_score (one
     share with 0.1 added to each count) and score. Null and blank texts are one
@@ -197,53 +201,42 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     text; an empty table gives an empty result; other columns are ignored.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = materialize(_chunks(docs, key, text, size // BUCKET_BYTES + 1), "model-chunks")
-    totals = materialize(
-        chunks.where("order > 0").select("order", "bucket", "chunk", "keys", "rest", "tuning", "places").groupBy("order", "bucket")
-        .applyInPandas(_add_up, "chunk long, order int, places binary, known long, rest binary, tuning binary"), "model-counts")
+    chunks = materialize(_chunks(docs, key, text), "model-texts")
+    totals = materialize(_chunk_counts(chunks, size // BUCKET_BYTES + 1).groupBy("order", "bucket").applyInPandas(
+        _add_up, "chunk long, order int, bucket long, known long, rest binary, tuning binary"), "model-counts")
     distinct = totals.where("order = 1").agg(F.sum("known")).first()[0] or 0
-    texts = chunks.where("order = 0")
-    by_fold = dict(texts.select(F.explode(F.arrays_zip("folds", "sizes")).alias("text")).groupBy("text.folds")
+    by_fold = dict(chunks.select(F.explode(F.arrays_zip("folds", "sizes")).alias("text")).groupBy("text.folds")
                    .agg(F.sum("text.sizes")).collect())
     train = sum(n for fold, n in by_fold.items() if fold != HELD_OUT)
     rest, uniform = train - by_fold.get(TUNING, 0), 1 / (distinct + 1)
     # As long as the chunk's own list of words and pairs.
-    counts = totals.groupBy("chunk").agg(F.collect_list(F.struct("order", "places", "rest", "tuning")).alias("counts"))
+    counted = chunks.join(totals.groupBy("chunk").agg(F.collect_list(F.struct("order", "bucket", "rest", "tuning")).alias("counts")), "chunk")
 
     def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                times = unpack(row["tuning"])
-                bucket, pair, word, _ = _estimates(row, ("rest",), rest)
-                levels = pd.DataFrame({"bucket": bucket, "pair": _level(pair), "word": _level(word), "n": times.astype(np.int64)})
-                summed = levels[levels["n"] > 0].groupby(["bucket", "pair", "word"], as_index=False)["n"].sum()
-                yield pa.RecordBatch.from_pandas(summed.astype(np.int64), preserve_index=False)
-
-    held = texts.select("chunk", "contexts", "words", "tuning").join(counts, "chunk").mapInArrow(
-        tune, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"))
-    learned = held.orderBy("bucket", "pair", "word").toPandas()
-    weights = mixture_weights(learned, uniform)
+        for row in _rows(batches):
+            chunk = Chunk(row)
+            own = chunk.fold == TUNING
+            bucket, pair, word, _ = _estimates(chunk, row["counts"], ("rest",), rest)
+            levels = pd.DataFrame({"bucket": bucket[own], "pair": _level(pair[own]), "word": _level(word[own])})
+            summed = levels.groupby(["bucket", "pair", "word"]).size().reset_index(name="n")
+            yield pa.RecordBatch.from_pandas(summed.astype(np.int64), preserve_index=False)
+
+    held = counted.mapInArrow(tune, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"))
+    weights = mixture_weights(held.orderBy("bucket", "pair", "word").toPandas(), uniform)
+    kind = docs.schema[key].dataType
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                bucket, pair, word, count = _estimates(row, ("rest", "tuning"), train)
-                mix = weights[bucket]
-                model = np.log10(mix[:, 0] * pair + mix[:, 1] * word + mix[:, 2] * uniform)
-                base = np.log10((count + 0.1) / (train + 0.1 * (distinct + 1)))
-                sizes = np.array(row["sizes"])
-                first = sizes.cumsum() - sizes
-                steps = unpack(row["texts"]).cumsum(dtype=np.int64)
-                pairs = steps - np.repeat(np.concatenate([[0], steps[first[1:] - 1]]), sizes)
-                sums = [np.add.reduceat(values[pairs], first) for values in (count > 0, base, model)]
-                names = batch.column("names").slice(i, 1).flatten()
-                yield pa.RecordBatch.from_arrays(
-                    [names, pa.array(np.array(row["folds"]) == HELD_OUT), pa.array(sizes), pa.array(sums[0].astype(np.int64)),
-                     pa.array(np.full(len(sizes), train, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                    names=[key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    return texts.select("chunk", "names", "folds", "sizes", "texts", "contexts", "words").join(counts, "chunk").mapInArrow(
-        score, f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        for row in _rows(batches):
+            chunk = Chunk(row)
+            bucket, pair, word, count = _estimates(chunk, row["counts"], ("rest", "tuning"), train)
+            mix = weights[bucket]
+            model = np.log10(mix[:, 0] * pair + mix[:, 1] * word + mix[:, 2] * uniform)
+            base = np.log10((count + 0.1) / (train + 0.1 * (distinct + 1)))
+            known, base, model = (np.add.reduceat(values, chunk.first) for values in ((count > 0).astype(np.int64), base, model))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["names"], to_arrow_type(kind)), pa.array(np.array(row["folds"]) == HELD_OUT), pa.array(chunk.sizes),
+                 pa.array(known), pa.array(np.full(len(known), train, np.int64)), pa.array(base), pa.array(model)],
+                names=[key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return counted.mapInArrow(
+        score, f"`{key}` {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
