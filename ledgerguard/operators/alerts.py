@@ -160,6 +160,12 @@ def commodity_price_anomalies(ledger: DataFrame, z_cut: float = 2.0) -> DataFram
     )
 
 
+def worst_price_anomalies(anomalies: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` price anomalies furthest from their commodity's mean; ties by transaction_id."""
+    return anomalies.orderBy(F.col("z_score").desc(), "transaction_id").limit(k).select(
+        "transaction_id", "commodity", "unit_price_usd", "z_score")
+
+
 def vendor_daily_spikes(ledger: DataFrame, ratio_cut: float = 3.0, top: int = 100) -> DataFrame:
     """Vendor-days with more than ``ratio_cut`` times the vendor's mean daily count; top ``top``.
 

@@ -81,6 +81,61 @@ def score_summary(scored: DataFrame, columns=SUMMARY_COLUMNS) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def score_drift_by_load_month(scored: DataFrame, corrected: DataFrame, late_days: int = 14) -> DataFrame:
+    """Composite statistics per month in which the current records were loaded.
+
+    ``scored`` carries ``loaded_at``; ``corrected`` lists the ids of trades with
+    an earlier version. Quartiles come from counts of equal scores, which have
+    at most a million distinct values a month however many trades there are.
+    """
+    s = F.col("composite_risk_score")
+    late = F.col("loaded_at") > F.date_add("date", late_days).cast("timestamp_ntz")
+    marked = scored.join(corrected.withColumn("corrected", F.lit(True)), on="transaction_id", how="left").withColumn(
+        "load_month", month_key("loaded_at"))
+    per_value = marked.groupBy("load_month", "composite_risk_score").agg(
+        F.count("*").alias("n"),
+        F.count_if(late).alias("late"),
+        F.count("corrected").alias("corrected"),
+        F.count_if(F.col("risk_tier") == "CRITICAL").alias("critical"),
+    )
+    scores = F.when(s.isNotNull(), F.col("n"))
+    per_month = per_value.groupBy("load_month").agg(
+        F.sum("n").alias("txn_count"),
+        F.sum("late").alias("late_txns"),
+        F.sum("corrected").alias("corrected_txns"),
+        F.coalesce(F.sum(scores), F.lit(0)).alias("scored_count"),
+        F.sum(s * F.col("n")).alias("total"),
+        F.min(s).alias("min"),
+        F.percentile(s, [0.25, 0.5, 0.75], F.col("n")).alias("quartiles"),
+        F.max(s).alias("max"),
+        F.sum("critical").alias("critical_txns"),
+    ).withColumn("mean", F.try_divide("total", "scored_count"))
+    spread = per_value.join(F.broadcast(per_month.select("load_month", "mean")), on="load_month").groupBy("load_month").agg(
+        F.sum(F.pow(s - F.col("mean"), 2) * F.col("n")).alias("squares"))
+    earlier = Window.orderBy("load_month").rowsBetween(Window.unboundedPreceding, -1)  # one row per month
+    return per_month.join(spread, on="load_month").select(
+        "load_month", "txn_count", "late_txns", "corrected_txns", "scored_count", "mean",
+        F.when(F.col("scored_count") > 1, F.sqrt(F.col("squares") / (F.col("scored_count") - 1))).alias("std"),
+        "min", *[F.col("quartiles")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))], "max",
+        "critical_txns",
+        F.try_divide(F.sum("total").over(earlier), F.sum("scored_count").over(earlier)).alias("prior_mean"),
+    )
+
+
+def tier_changes(rescored: DataFrame, tiers: tuple[str, ...]) -> DataFrame:
+    """Trades, labelled fraud and value per (current_tier, proposed_tier), all pairs of ``tiers`` included."""
+    names = F.array(*[F.lit(t) for t in tiers])
+    pairs = rescored.sparkSession.range(1).select(F.explode(names).alias("current_tier")).select(
+        "current_tier", F.explode(names).alias("proposed_tier"))
+    moved = rescored.groupBy("current_tier", "proposed_tier").agg(
+        F.count("*").alias("txns"),
+        F.count_if(F.col("is_fraud") == 1).alias("fraud_txns"),
+        F.sum("total_value_usd").alias("total_value_usd"),
+    )
+    return pairs.join(moved, on=["current_tier", "proposed_tier"], how="left").fillna(
+        0, ["txns", "fraud_txns", "total_value_usd"])
+
+
 def tier_distribution(scored: DataFrame, tbml: DataFrame) -> DataFrame:
     """Trades per risk tier and vendors per TBML tier, each with its share."""
     trades = scored.groupBy(F.col("risk_tier").alias("tier")).agg(F.count(F.lit(1)).alias("count"))

@@ -75,14 +75,17 @@ def category_encoding(ledger: DataFrame) -> DataFrame:
     return encode_categories(ledger).select("transaction_id", *[dst for _, dst in CATEGORICAL])
 
 
-def feature_matrix(scored: DataFrame, extended_score: Column) -> DataFrame:
-    """Nine base features, six scores (the distance score from the six-feature model), NULL as 0."""
+def feature_matrix(scored: DataFrame, extended_score: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nine base features, six scores (the distance score from the six-feature model), NULL as 0.
+
+    Columns named in ``keep`` are passed through.
+    """
     base = encode_categories(scored.select("*", *calendar_and_value_features(), extended_score.alias("_mahal_ext")))
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in BASE_FEATURES]
     for c in SCORE_COLUMNS:
         src = F.col("_mahal_ext") if c == "mahalanobis_risk_score" else F.col(c)
         cols.append(F.coalesce(src.cast("double"), F.lit(0.0)).alias(c))
-    return base.select("transaction_id", *cols, F.coalesce(F.col("is_fraud"), F.lit(0)).cast("int").alias("label"))
+    return base.select("transaction_id", *keep, *cols, F.coalesce(F.col("is_fraud"), F.lit(0)).cast("int").alias("label"))
 
 
 def class_balance(matrix: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerguard.functions.columns import ntz_literal
+from ledgerguard.functions.columns import cap, ntz_literal
 from ledgerguard.functions.joins import join_dimension
 
 AS_OF = dt.date(2024, 12, 31)
@@ -78,6 +78,40 @@ def spot_price_validation(ledger: DataFrame, spot: DataFrame, tolerance_pct: flo
     )
 
 
+def quotes_as_of(quotes: DataFrame, commodities: DataFrame, lookback_days: int = 5) -> DataFrame:
+    """Per commodity and date: the spot price that ``spot_price_latest`` gives as of that date.
+
+    Each day's last close is carried onto the dates that may still look back to
+    it, so trades find their price by equality; later quotes cannot reach them.
+    """
+    last_close = quotes.where(F.col("close").isNotNull()).groupBy("ticker", F.to_date("ts").alias("day")).agg(
+        F.max(F.struct("ts", "close")).alias("quote"))
+    seen_from = F.sequence(F.col("day"), F.date_add("day", lookback_days - 1))
+    latest = last_close.select("ticker", "quote", F.explode(seen_from).alias("date")).groupBy("ticker", "date").agg(
+        F.max("quote").alias("quote"))
+    return latest.join(commodities, on="ticker").select(
+        "commodity", "date", F.round(F.col("quote.close") * F.col("unit_factor"), 4).alias("market_price"))
+
+
+def invoice_market_check(ledger: DataFrame, quotes: DataFrame, commodities: DataFrame, cap_pct: float = 100.0) -> DataFrame:
+    """Every trade's invoiced and recorded price against the market quote of its date.
+
+    Deviations are signed (above 0 is over-invoicing) and NULL without a price
+    on either side; a recorded price of 0 means missing.
+    """
+    listed = join_dimension(ledger, commodities.select("commodity").distinct(), on="commodity", how="inner")
+
+    def deviation(price):
+        return F.try_divide((price - F.col("market_price")) * 100.0, F.col("market_price"))
+
+    invoiced = deviation(F.col("unit_price_usd"))
+    recorded = deviation(F.when(F.col("market_spot_price") != 0, F.col("market_spot_price")))
+    return join_dimension(listed, quotes_as_of(quotes, commodities), on=["commodity", "date"]).select(
+        "transaction_id", "date", "vendor_id", "commodity", "unit_price_usd", "market_spot_price", "market_price",
+        F.round(invoiced, 4).alias("invoice_dev_pct"), F.round(recorded, 4).alias("recorded_dev_pct"),
+        F.round(cap(F.abs(invoiced), cap_pct), 4).alias("market_delta_score"))
+
+
 def quote_gaps_report(quotes: DataFrame, commodities: DataFrame, start="2022-01-01", end="2024-12-31") -> DataFrame:
     """Weekdays in the range on which a commodity's ticker has no non-NULL close."""
     start, end = _as_date(start), _as_date(end)
@@ -137,3 +171,19 @@ SELECT commodity, ledger_avg_spot, market_spot,
        CASE WHEN abs(ledger_avg_spot - market_spot) / market_spot * 100 > 5.0 THEN 'DRIFT' ELSE 'OK' END AS status
 FROM led JOIN spot USING (commodity)
 """
+
+INVOICE_MARKET_CHECK_SQL = """
+WITH q AS (SELECT c.commodity, q.ts, q.close, round(q.close * c.unit_factor, 4) AS price
+           FROM quotes q JOIN commodity_codes c USING (ticker) WHERE close IS NOT NULL),
+days AS (SELECT DISTINCT commodity, date FROM L),
+m AS (SELECT d.commodity, d.date, arg_max(q.price, (q.ts, q.close)) AS market_price
+      FROM days d JOIN q ON q.commodity = d.commodity AND q.ts >= d.date - INTERVAL 4 DAY AND q.ts < d.date + INTERVAL 1 DAY
+      GROUP BY 1, 2),
+r AS (SELECT L.*, m.market_price, 100 * (unit_price_usd - market_price) / nullif(market_price, 0) AS i,
+             100 * (nullif(market_spot_price, 0) - market_price) / nullif(market_price, 0) AS s
+      FROM L LEFT JOIN m ON m.commodity = L.commodity AND m.date = L.date
+      WHERE L.commodity IN (SELECT commodity FROM commodity_codes))
+SELECT transaction_id, date, vendor_id, commodity, unit_price_usd, market_spot_price, market_price,
+       round(i, 4) AS invoice_dev_pct, round(s, 4) AS recorded_dev_pct,
+       CASE WHEN i IS NOT NULL THEN round(least(100, abs(i)), 4) END AS market_delta_score FROM r
+"""

@@ -184,3 +184,23 @@ def trade_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.ledger(spark, data_dir), inputs.totals(spark, data_dir), tables.country_codes(spark, data_dir),
         tables.commodity_codes(spark, data_dir),
     )
+
+
+def country_exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger value against official trade per screened country and month."""
+    L = inputs.ledger(spark, data_dir, persist=True)
+    monthly = trade_flows.trade_flow_totals(tables.monthly_trade_responses(spark, data_dir))
+    return exposure.country_exposure_history(
+        L, monthly, tables.country_codes(spark, data_dir), tables.commodity_codes(spark, data_dir))
+
+
+def ghost_shipment_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors whose volumes are unusual for them, or an implausible share of official trade."""
+    L = inputs.ledger(spark, data_dir, persist=True)
+    return exposure.ghost_shipment_screen(L, grid_frame(spark, data_dir), tables.commodity_codes(spark, data_dir))
+
+
+def invoice_market_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice and recorded spot price against the market quote of the trade date."""
+    return prices.invoice_market_check(
+        inputs.ledger(spark, data_dir), tables.quotes(spark, data_dir), tables.commodity_codes(spark, data_dir))

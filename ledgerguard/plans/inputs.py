@@ -18,9 +18,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     return configure(spark)
 
 
-def ledger(spark: SparkSession, data_dir: str, persist: bool = False) -> DataFrame:
+def ledger(spark: SparkSession, data_dir: str, persist: bool = False, keep_loaded_at: bool = False) -> DataFrame:
     """The current ledger L; persisted when several passes will read it."""
-    df = tables.ledger(prepare(spark), data_dir)
+    df = tables.ledger(prepare(spark), data_dir, keep_loaded_at)
     return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
 
 

@@ -9,13 +9,16 @@ frame; the standalone queries evaluate a fixed rule (probability = composite
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import IllegalArgumentException
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.config import MAHALANOBIS_THRESHOLD_6, SCORE_COLUMNS
+from ledgerguard.functions.columns import ntz_literal
 from ledgerguard.operators import mahalanobis, ml
 from ledgerguard.plans import inputs
 from ledgerguard.sources import sinks
@@ -23,11 +26,11 @@ from ledgerguard.sources import sinks
 LOGISTIC, FOREST = "logistic_regression", "random_forest"
 
 
-def _matrix_of(scored: DataFrame) -> DataFrame:
+def _matrix_of(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     exprs = mahalanobis.extended_features()
     model = mahalanobis.fit(scored, exprs, exact=True)
     ext_score = mahalanobis.score_columns(model, exprs, MAHALANOBIS_THRESHOLD_6)[1]
-    return ml.feature_matrix(scored, ext_score)
+    return ml.feature_matrix(scored, ext_score, keep)
 
 
 def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +176,28 @@ def fraud_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return out.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "cv_f1")
 
 
+def scored_by_saved_model(path: str, trades: DataFrame, cut: float = 0.5) -> DataFrame:
+    """Fraud probability of feature rows under a saved forest; nothing is retrained."""
+    model = RandomForestClassificationModel.load(path)
+    loaded = trades.select("transaction_id", "loaded_at")
+    return ml.predict(model, trades).join(loaded, on="transaction_id").select(
+        "transaction_id", "loaded_at", "label", "probability", (F.col("probability") > cut).cast("int").alias("prediction"))
+
+
+def fraud_scoring_job(spark: SparkSession, data_dir: str, cut: str = "2024-07-01 00:00:00",
+                      out_dir: str | None = None) -> DataFrame:
+    """Train the forest on trades loaded before ``cut``, save it, and score the later ones from the saved model.
+
+    Every run saves its model in a new folder, so earlier models stay usable.
+    """
+    L = inputs.ledger(spark, data_dir, persist=True, keep_loaded_at=True)
+    rows = sinks.materialize(_matrix_of(inputs.scored(spark, data_dir, base=L), keep=("loaded_at",)), "fraud-features")
+    known = F.col("loaded_at") < ntz_literal(cut)
+    path = os.path.join(sinks.output_root(spark, out_dir), "fraud_scoring", f"model-{uuid.uuid4().hex}")
+    ml.fit_forest(rows.where(known)).save(path)
+    return scored_by_saved_model(path, rows.where(~known))
+
+
 def slice_metrics(sliced: DataFrame, min_frauds: int = 5, max_iter: int = 500) -> DataFrame:
     """Retrain the logistic model on a slice; percent metrics, or zeros with the reason."""
     spark = sliced.sparkSession

@@ -32,6 +32,11 @@ def commodity_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.commodity_price_anomalies(inputs.ledger(spark, data_dir, persist=True))
 
 
+def worst_price_anomalies(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k trades priced furthest from their commodity's mean."""
+    return alerts.worst_price_anomalies(commodity_price_anomalies(spark, data_dir), k)
+
+
 def vendor_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 vendor-days by trade count relative to the vendor's mean active day."""
     return alerts.vendor_daily_spikes(inputs.ledger(spark, data_dir))

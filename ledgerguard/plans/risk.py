@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.config import MAHALANOBIS_THRESHOLD_3, SCORE_COLUMNS
+from ledgerguard.config import DEFAULT, MAHALANOBIS_THRESHOLD_3, SCORE_COLUMNS, ScreenConfig
 from ledgerguard.functions.columns import month_key, risk_tier as tier_of
-from ledgerguard.operators import mahalanobis, sanctions, scoring
-from ledgerguard.operators.analytics import portfolio_kpis as kpis_of
+from ledgerguard.functions.joins import join_dimension
+from ledgerguard.operators import analytics, mahalanobis, sanctions, scoring
 from ledgerguard.plans import inputs
 from ledgerguard.plans.scoring import SCORED_COLUMNS
 from ledgerguard.sources import sinks, tables
+from ledgerguard.sources.ledger import corrected_trades
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+PROPOSED = replace(
+    DEFAULT, ctr_threshold=15_000.0,
+    composite_weights=tuple({**dict(DEFAULT.composite_weights), "ofac_risk_score": 0.25,
+                             "price_delta_risk_score": 0.25}.items()),
+)
 
 
 def score_sanctions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +119,7 @@ def risk_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     S = inputs.scored(spark, data_dir, base=L, materialized=False, distance_model=model).select(*SCORED_COLUMNS)
     written = sinks.write_parquet(S, os.path.join(root, "scored_ledger"))
     outlier = model.distance(exprs) > MAHALANOBIS_THRESHOLD_3
-    sinks.write_parquet(kpis_of(written, outlier), os.path.join(root, "run_summary"))
+    sinks.write_parquet(analytics.portfolio_kpis(written, outlier), os.path.join(root, "run_summary"))
     L.unpersist()
     return written
 
@@ -152,3 +159,30 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
     return long.select(F.col("m.measure").alias("measure"), F.posexplode("m.v").alias("i", "value")).select(
         "measure", F.element_at(pcts, F.col("i") + 1).cast("int").alias("pct"), F.col("value").cast("double").alias("value")
     )
+
+
+def score_drift_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite statistics per load month, to see scores drift as late and corrected records arrive."""
+    L = inputs.ledger(spark, data_dir, persist=True, keep_loaded_at=True)
+    S = inputs.scored(spark, data_dir, base=L)
+    return analytics.score_drift_by_load_month(S, corrected_trades(tables.landed_ledger(spark, data_dir)))
+
+
+def policy_change_impact_job(spark: SparkSession, data_dir: str, current: ScreenConfig = DEFAULT,
+                             proposed: ScreenConfig = PROPOSED) -> DataFrame:
+    """How many trades change tier when threshold, weights or tier cut-offs change from ``current`` to ``proposed``.
+
+    Only the structuring score depends on these settings, so the other five are
+    computed once. Settings that differ in anything else are refused.
+    """
+    same = replace(proposed, ctr_threshold=current.ctr_threshold, composite_weights=current.composite_weights,
+                   tier_cuts=current.tier_cuts)
+    if same != current:
+        raise ValueError("only the reporting threshold, the weights and the tier cut-offs may differ")
+    L = inputs.ledger(spark, data_dir, persist=True)
+    S = inputs.scored(spark, data_dir, current, base=L, materialized=False).withColumnRenamed("risk_tier", "current_tier")
+    vendors = scoring.vendor_scores(L, proposed).select("vendor_id", F.col("smurfing_risk_score").alias("proposed_smurfing"))
+    rescored = join_dimension(S, vendors, on="vendor_id").withColumn("smurfing_risk_score", F.col("proposed_smurfing"))
+    tier = tier_of(scoring.composite_expr(rescored.columns, proposed), proposed)
+    names = tuple(name for name, _ in current.tier_cuts) + ("LOW",)
+    return analytics.tier_changes(rescored.withColumn("proposed_tier", tier), names)

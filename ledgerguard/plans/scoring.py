@@ -36,7 +36,10 @@ SCORED_COLUMNS = LEDGER_COLUMNS + list(SCORE_COLUMNS) + ["composite_risk_score",
 def score_ledger(ledger: DataFrame, tokens: DataFrame, indicator_responses: DataFrame, trade_totals: DataFrame,
                  countries: DataFrame, chapter_codes: list[str], cfg: ScreenConfig = DEFAULT,
                  exact_medians: bool = True, distance_model=None) -> DataFrame:
-    """The 20-column scored ledger. ``ledger`` should be persisted by the caller: it is read several times."""
+    """The columns of ``ledger``, six scores, composite and tier.
+
+    ``ledger`` should be persisted by the caller: it is read several times.
+    """
     vendors = vendor_scores(ledger, cfg)
     by_country = country_totals(ledger).persist(StorageLevel.MEMORY_AND_DISK)
     sanctions = country_sanctions_scores(by_country, tokens, cfg)
@@ -50,7 +53,7 @@ def score_ledger(ledger: DataFrame, tokens: DataFrame, indicator_responses: Data
     joined = join_dimension(ledger, vendors, on="vendor_id")
     joined = join_dimension(joined, per_country, on="vendor_country")
     scored = joined.select(
-        *LEDGER_COLUMNS,
+        *ledger.columns,
         "ofac_risk_score",
         price_delta_score(cfg).alias("price_delta_risk_score"),
         "smurfing_risk_score",

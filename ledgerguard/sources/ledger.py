@@ -127,6 +127,12 @@ def current_ledger(landed: DataFrame, keep_loaded_at: bool = False) -> DataFrame
     return latest.select(*cols)
 
 
+def corrected_trades(landed: DataFrame) -> DataFrame:
+    """Ids of trades delivered again with a later ``loaded_at``."""
+    return landed.groupBy("transaction_id").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).where(
+        F.col("first") < F.col("last")).select("transaction_id")
+
+
 def quarantine(landed: DataFrame) -> DataFrame:
     """Current records that fail a required field, with the first rule they break."""
     latest = latest_records(landed)

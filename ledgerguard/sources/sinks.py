@@ -31,13 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Where it is unset, a local session gets a new temporary folder; on a
     cluster that would be invisible to other machines, so it is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
+        master = context.master
         if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir is not set on this session")
-        path = tempfile.mkdtemp(prefix="ledgerguard-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerguard-"))  # the setting itself is fixed by now
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 

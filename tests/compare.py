@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("trade_ledger", "sdn_lines", "indicator_responses", "trade_responses", "quotes", "country_codes",
-          "commodity_codes")
+          "commodity_codes", "shipping_bills", "shipping_legs")
 
 
 def duck(data_dir: str):

@@ -19,10 +19,10 @@ def folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="ledgerguard-wh-", dir="/tmp")}
-    session = local_session(cores=4, extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerguard-ckpt-", dir="/tmp"))
+    session = local_session(cores=4, extra={
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="ledgerguard-wh-", dir="/tmp"),
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ledgerguard-ckpt-", dir="/tmp"),
+    })
     session.conf.set("spark.sql.shuffle.partitions", "8")
     yield session
 
