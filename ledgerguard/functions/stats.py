@@ -153,12 +153,6 @@ def exact_medians(df: DataFrame, columns: list[str], counts: dict[str, int]) ->
     }
 
 
-def exact_median(df: DataFrame, column: str, n: int | None = None) -> float | None:
-    if n is None:
-        n = df.where(F.col(column).isNotNull()).count()
-    return exact_medians(df, [column], {column: n})[column]
-
-
 def approx_median(df: DataFrame, column: str, accuracy: int = ACCURACY) -> float | None:
     row = df.agg(F.percentile_approx(column, 0.5, accuracy).alias("m")).first()
     return None if row["m"] is None else float(row["m"])

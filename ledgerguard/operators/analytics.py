@@ -7,9 +7,7 @@ tier, type or month), never over the ledger itself.
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerguard.config import SCORE_COLUMNS
@@ -22,7 +20,6 @@ from ledgerguard.functions.columns import (
     price_deviation_pct,
     risk_tier,
 )
-from ledgerguard.functions.stats import exact_quantiles
 
 SUMMARY_COLUMNS = (*SCORE_COLUMNS, "composite_risk_score")
 
@@ -57,28 +54,32 @@ def portfolio_kpis(scored: DataFrame, outlier: Column) -> DataFrame:
 
 
 def score_summary(scored: DataFrame, columns=SUMMARY_COLUMNS) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per score, rounded to 2."""
-    spark: SparkSession = scored.sparkSession
+    """Count, mean, sample std, min, interpolated quartiles and max per score, rounded to 2.
+
+    One pass counts equal values per score; scores are rounded to four decimals
+    within 0-100, so at most a million distinct values each go on from there.
+    """
     present = [c for c in columns if c in scored.columns]
-    aggs = []
-    for c in present:
-        aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__std"),
-                 F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
-    row = scored.agg(*aggs).first()
-    counts = {c: int(row[f"{c}__n"]) for c in present}
-    quartiles = exact_quantiles(scored, present, [0.25, 0.5, 0.75], counts)
-
-    def r2(v):
-        # Half-up on the shortest decimal form, as Spark's round does.
-        return None if v is None else float(Decimal(repr(float(v))).quantize(Decimal("0.01"), ROUND_HALF_UP))
-
-    rows = [
-        (c, counts[c], r2(row[f"{c}__mean"]), r2(row[f"{c}__std"]), r2(row[f"{c}__min"]),
-         r2(quartiles[(c, 0.25)]), r2(quartiles[(c, 0.5)]), r2(quartiles[(c, 0.75)]), r2(row[f"{c}__max"]))
-        for c in present
-    ]
-    schema = "score string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
-    return spark.createDataFrame(rows, schema)
+    named = F.array(*[F.struct(F.lit(c).alias("score"), F.col(c).cast("double").alias("v")) for c in present])
+    counts = scored.select(F.explode(named).alias("s")).select("s.*").groupBy("score", "v").agg(F.count("v").alias("n"))
+    none = scored.sparkSession.createDataFrame([(c, None, 0) for c in present], "score string, v double, n bigint")
+    counts = counts.unionByName(none)  # an empty ledger has a row per score too
+    n, v = F.col("n"), F.col("v")
+    total = F.sum("n")
+    mean = F.try_divide(F.sum(v * n), total)
+    # Squares around 50, the middle of the scale, keep the subtraction below exact enough.
+    spread = F.sum((v - 50.0) * (v - 50.0) * n) - total * (mean - 50.0) * (mean - 50.0)
+    stats = counts.groupBy("score").agg(
+        total.alias("count"),
+        mean.alias("mean"),
+        F.when(total > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (total - 1))).alias("std"),
+        F.min("v").alias("min"),
+        F.percentile("v", [0.25, 0.5, 0.75], n).alias("q"),
+        F.max("v").alias("max"),
+    )
+    values = {"mean": "mean", "std": "std", "min": "min", "p25": F.col("q")[0], "p50": F.col("q")[1],
+              "p75": F.col("q")[2], "max": "max"}
+    return stats.select("score", "count", *[F.round(value, 2).alias(name) for name, value in values.items()])
 
 
 def score_drift_by_load_month(scored: DataFrame, corrected: DataFrame, late_days: int = 14) -> DataFrame:

@@ -9,15 +9,15 @@ Distributed choices:
   a whole class, and the result does not depend on partitioning.
 * Scaling statistics are one aggregate row applied as literals.
 * ROC points need cumulative counts in descending score order. Scores are
-  grouped per distinct value, cut into ``ROC_BUCKETS`` equal-width score
-  buckets, cumulated inside each bucket and shifted by bucket offsets, the
+  grouped per distinct value, cut into ``ROC_BUCKETS`` buckets of about as many
+  values each (most scores of a fraud model lie near 0), cumulated inside each bucket and shifted by bucket offsets, the
   same pattern as the split. The area is a plain aggregate over the points.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from ledgerguard.functions.joins import broadcast_if_small
 
 SPLIT_BITS = 16
 SPLIT_BUCKETS = 1 << SPLIT_BITS
-ROC_BUCKETS = 1 << 16
+ROC_BUCKETS = 1000
 BASE_FEATURES = (
     "log_total_value_usd", "log_volume_mt", "price_dev_pct", "month", "day_of_week", "quarter",
     "enc_commodity", "enc_payment_method", "enc_vendor_country",
@@ -61,10 +61,9 @@ def encode_categories(frame: DataFrame) -> DataFrame:
     lookup, so no join back to the frame is needed.
     """
     out = frame.select("*", *[F.coalesce(F.col(src), F.lit("Unknown")).alias(f"_{src}") for src, _ in CATEGORICAL])
-    for src, dst in CATEGORICAL:
-        indexer = StringIndexer(inputCol=f"_{src}", outputCol=f"_{dst}", stringOrderType="alphabetAsc",
-                                handleInvalid="keep")
-        out = indexer.fit(out).transform(out)
+    indexer = StringIndexer(inputCols=[f"_{src}" for src, _ in CATEGORICAL], outputCols=[f"_{dst}" for _, dst in CATEGORICAL],
+                            stringOrderType="alphabetAsc", handleInvalid="keep")
+    out = indexer.fit(out).transform(out)
     # Casting drops the nominal metadata, so trees treat codes as ordered numbers.
     codes = [F.col(f"_{dst}").cast("int").alias(dst) for _, dst in CATEGORICAL]
     return out.select(*frame.columns, *codes)
@@ -297,8 +296,12 @@ def roc_points(preds: DataFrame) -> DataFrame:
     per_score = preds.groupBy("model", "probability").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    bucket = F.least(F.greatest(F.floor(F.col("probability") * ROC_BUCKETS), F.lit(0)), F.lit(ROC_BUCKETS - 1))
-    keyed = per_score.withColumn("_bucket", bucket.cast("int"))
+    cuts = per_score.approxQuantile("probability", [i / ROC_BUCKETS for i in range(1, ROC_BUCKETS)], 0.1 / ROC_BUCKETS)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    if len(splits) > 2:
+        keyed = Bucketizer(splits=splits, inputCol="probability", outputCol="_bucket").transform(per_score)
+    else:
+        keyed = per_score.withColumn("_bucket", F.lit(0.0))
     sums = keyed.groupBy("model", "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     above = Window.partitionBy("model").orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("model")

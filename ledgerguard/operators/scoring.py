@@ -22,7 +22,6 @@ from ledgerguard.functions.columns import (
     leading_digit,
     near_threshold,
     price_deviation_pct,
-    risk_tier,
 )
 from ledgerguard.functions.joins import join_dimension
 from ledgerguard.operators.indicators import newest_year_values
@@ -178,10 +177,6 @@ def composite_risk(scored: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     return scored.select("transaction_id", composite_expr(scored.columns, cfg).alias("composite_risk_score"))
 
 
-def with_tier(df: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return df.withColumn("risk_tier", risk_tier("composite_risk_score", cfg))
-
-
 def unweighted_composite(columns: list[str]) -> "F.Column":
     """Mean of the non-NULL score columns present, rounded to 4; NULL when none is."""
     present = [F.col(c) for c in ("ofac_risk_score", "price_delta_risk_score", "smurfing_risk_score",

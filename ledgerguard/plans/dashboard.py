@@ -38,6 +38,14 @@ def distance_flag(frame: DataFrame):
     return d, d > MAHALANOBIS_THRESHOLD_3
 
 
+def scored_with_distance(spark: SparkSession, data_dir: str):
+    """The written scored ledger and its outlier distance; one fit serves the score and the distance."""
+    L = inputs.ledger(spark, data_dir, persist=True)
+    exprs = mahalanobis.base_features()
+    model = mahalanobis.fit(L, exprs, exact=True)
+    return inputs.scored(spark, data_dir, base=L, distance_model=model), model.distance(exprs)
+
+
 def ledger_slice(spark: SparkSession, data_dir: str, countries=SLICE_COUNTRIES, commodities=SLICE_COMMODITIES,
                  tiers=SLICE_TIERS) -> DataFrame:
     """Scored trades in the chosen countries, commodities and tiers (empty list: no filter)."""
@@ -51,8 +59,8 @@ def slice_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row portfolio summary of the scored ledger."""
-    S = inputs.scored(spark, data_dir)
-    return analytics.portfolio_kpis(S, distance_flag(S)[1])
+    S, distance = scored_with_distance(spark, data_dir)
+    return analytics.portfolio_kpis(S, distance > MAHALANOBIS_THRESHOLD_3)
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +97,8 @@ def outlier_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str, score: str = "composite_risk_score") -> DataFrame:
     """Histogram of a score and of the outlier distance."""
-    S = inputs.scored(spark, data_dir)
-    return analytics.score_histogram(S, distance_flag(S)[0], score)
+    S, distance = scored_with_distance(spark, data_dir)
+    return analytics.score_histogram(S, distance, score)
 
 
 def monthly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:

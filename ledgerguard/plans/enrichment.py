@@ -70,9 +70,10 @@ def grid_frame(spark: SparkSession, data_dir: str, reporter: int = 842, period:
     )
 
 
-def trade_flow_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screened countries by HS chapter with official import values (reporter 842, 2023)."""
-    return grid_frame(inputs.prepare(spark), data_dir)
+def trade_flow_grid(spark: SparkSession, data_dir: str, reporter: int = 842, period: int = 2023,
+                    flow_code: str = "M") -> DataFrame:
+    """Screened countries by HS chapter with the official values of one reporter, year and direction."""
+    return grid_frame(inputs.prepare(spark), data_dir, reporter, period, flow_code)
 
 
 def trade_flow_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +91,11 @@ def trade_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation_frame(spark, data_dir, L, grid_frame(spark, data_dir))
 
 
-def trade_flow_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trade_flow_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, reporter: int = 842,
+                   period: int = 2023, flow_code: str = "M") -> DataFrame:
     """Grid, pivot and reconciliation written as headed CSV; one row per output."""
     root = os.path.join(sinks.output_root(spark, out_dir), "trade_flows")
-    grid = grid_frame(inputs.prepare(spark), data_dir)
+    grid = grid_frame(inputs.prepare(spark), data_dir, reporter, period, flow_code)
     outputs = (
         ("trade_flow_grid", grid),
         ("trade_flow_pivot", trade_flows.trade_flow_pivot(grid, inputs.chapter_codes(spark, data_dir))),

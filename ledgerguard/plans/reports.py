@@ -6,20 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerguard.config import DEFAULT, ScreenConfig
 from ledgerguard.operators import alerts
 from ledgerguard.operators.ledger_quality import ledger_constraints as constraint_report
 from ledgerguard.plans import enrichment, inputs
 from ledgerguard.sources import sinks, tables
 
 
-def tbml_vendor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tbml_vendor_alerts(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Vendors flagged for trade-based money laundering, most severe first."""
-    return alerts.tbml_vendor_alerts(inputs.ledger(spark, data_dir))
+    return alerts.tbml_vendor_alerts(inputs.ledger(spark, data_dir), cfg)
 
 
-def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def structuring_alerts(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Near-threshold trades of vendors with two or more of them."""
-    return alerts.structuring_alerts(inputs.ledger(spark, data_dir, persist=True))
+    return alerts.structuring_alerts(inputs.ledger(spark, data_dir, persist=True), cfg)
 
 
 def country_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +43,11 @@ def vendor_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.vendor_daily_spikes(inputs.ledger(spark, data_dir))
 
 
-def vendor_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def vendor_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """The vendor table, written as Parquet and returned as read back."""
     path = os.path.join(sinks.output_root(spark, out_dir), "vendors")
-    return sinks.write_parquet(alerts.vendor_dimension(inputs.ledger(spark, data_dir)), path)
+    return sinks.write_parquet(alerts.vendor_dimension(inputs.ledger(spark, data_dir), cfg), path)
 
 
 def _written(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:

@@ -41,9 +41,9 @@ def vendor_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.vendor_activity_profile(inputs.ledger(spark, data_dir))
 
 
-def score_smurfing(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_smurfing(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Per trade: its vendor's structuring score."""
-    return scoring.score_smurfing(inputs.ledger(spark, data_dir, persist=True))
+    return scoring.score_smurfing(inputs.ledger(spark, data_dir, persist=True), cfg)
 
 
 def score_benford(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +79,15 @@ def score_mahalanobis_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return mahalanobis.score_mahalanobis_extended(inputs.ledger(spark, data_dir, persist=True))
 
 
-def composite_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_risk(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Weighted composite per trade."""
-    return inputs.scored(spark, data_dir, materialized=False).select("transaction_id", "composite_risk_score")
+    return inputs.scored(spark, data_dir, cfg, materialized=False).select("transaction_id", "composite_risk_score")
 
 
-def risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_tier(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Composite and its tier per trade."""
-    return inputs.scored(spark, data_dir, materialized=False).select("transaction_id", "composite_risk_score", "risk_tier")
+    return inputs.scored(spark, data_dir, cfg, materialized=False).select(
+        "transaction_id", "composite_risk_score", "risk_tier")
 
 
 def backfill(frame: DataFrame) -> DataFrame:
@@ -110,13 +111,14 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(partial).select("transaction_id", "mahalanobis_risk_score", "composite_risk_score", "risk_tier")
 
 
-def risk_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Score every current trade and write the 20-column scored ledger and its run summary."""
     root = os.path.join(sinks.output_root(spark, out_dir), "risk_scoring")
     L = inputs.ledger(spark, data_dir, persist=True)
     exprs = mahalanobis.base_features()
     model = mahalanobis.fit(L, exprs, exact=True)  # one fit serves the scores and the run summary
-    S = inputs.scored(spark, data_dir, base=L, materialized=False, distance_model=model).select(*SCORED_COLUMNS)
+    S = inputs.scored(spark, data_dir, cfg, base=L, materialized=False, distance_model=model).select(*SCORED_COLUMNS)
     written = sinks.write_parquet(S, os.path.join(root, "scored_ledger"))
     outlier = model.distance(exprs) > MAHALANOBIS_THRESHOLD_3
     sinks.write_parquet(analytics.portfolio_kpis(written, outlier), os.path.join(root, "run_summary"))
@@ -137,7 +139,7 @@ def scored_ledger_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The scored ledger written partitioned by trade month, read back."""
     S = inputs.scored(spark, data_dir, materialized=False).select(*SCORED_COLUMNS).withColumn("month", month_key("date"))
     path = os.path.join(sinks.output_root(spark, out_dir), "scored_ledger_by_month")
-    S.write.mode("overwrite").partitionBy("month").parquet(path)
+    S.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.schema(S.schema).parquet(path).select(*SCORED_COLUMNS, "month")
 
 

@@ -54,6 +54,13 @@ def test_score_summary_matches_numpy(scored):
             assert close(row[name], r(val, 2)), (c, name)
 
 
+def test_score_summary_without_scores(spark):
+    frame = spark.createDataFrame([(1.0, None)], "composite_risk_score double, ofac_risk_score double")
+    got = {row.score: tuple(row)[1:] for row in analytics.score_summary(frame).collect()}
+    assert got == {"composite_risk_score": (1, 1.0, None, 1.0, 1.0, 1.0, 1.0, 1.0), "ofac_risk_score": (0, *[None] * 7)}
+    assert len(analytics.score_summary(frame.limit(0)).collect()) == 2
+
+
 def test_portfolio_kpis(scored):
     S, P = scored
     exprs = mahalanobis.base_features()

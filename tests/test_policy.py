@@ -6,7 +6,7 @@ import pytest
 
 from compare import close
 from ledgerguard.config import DEFAULT
-from ledgerguard.plans import inputs, models, reports, risk
+from ledgerguard.plans import enrichment, inputs, models, reports, risk
 from ledgerguard.sources import tables
 
 
@@ -68,3 +68,16 @@ def test_later_trades_are_scored_by_the_saved_model(spark, sf0001, tmp_path):
     assert {r.transaction_id for r in got} == {r.transaction_id for r in later} and len(got) == len(later)
     assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in got)
     assert len(list((tmp_path / "fraud_scoring").iterdir())) == 1
+
+
+def test_reporting_threshold_follows_the_caller(spark, sf0001):
+    high = replace(DEFAULT, ctr_threshold=1_000_000.0)
+    amounts = [r.total_value_usd for r in reports.structuring_alerts(spark, sf0001, high).collect()]
+    assert amounts and all(750_000 <= a < 1_000_000 for a in amounts)
+    usual, changed = (dict(risk.score_smurfing(spark, sf0001, c).collect()) for c in (DEFAULT, high))
+    assert usual.keys() == changed.keys() and usual != changed
+
+
+def test_trade_grid_takes_year_and_direction(spark, sf0001):
+    rows = enrichment.trade_flow_grid(spark, sf0001, period=2022, flow_code="X").collect()
+    assert rows and {(r.flow, r.period) for r in rows} == {("Export", 2022)}
