@@ -14,6 +14,7 @@ distinct country strings, not with the ledger, and no pair set is built.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +66,13 @@ def sanctions_list_build(lines: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataF
 
 
 def country_sanctions_scores(countries: DataFrame, tokens: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """ofac_risk_score per distinct ``vendor_country`` string of ``countries``."""
+    """ofac_risk_score per distinct ``vendor_country`` string of ``countries``.
+
+    The distinct strings are persisted, so ``countries`` is read once.
+    """
     distinct = countries.select("vendor_country").where(F.col("vendor_country").isNotNull()).distinct()
-    normed = distinct.select("vendor_country", normalise_country("vendor_country").alias("norm"))
+    normed = distinct.select("vendor_country", normalise_country("vendor_country").alias("norm")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     longest = tokens.agg(F.max(F.length("token"))).first()[0] or MIN_SUBSTRING_TOKEN
     substrings = F.expr(
         f"""flatten(transform(
