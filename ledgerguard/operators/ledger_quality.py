@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerguard.sources.ledger import REQUIRED_FIELDS, latest_records
+from ledgerguard.sources.ledger import REQUIRED_FIELDS
 
 CONSTRAINT_RULES = (
     "duplicate_row",
@@ -28,34 +28,27 @@ def versions(landed: DataFrame) -> DataFrame:
 
 
 def ledger_constraints(landed: DataFrame) -> DataFrame:
-    """Eight rows: each rule of the ledger and how many violations it has."""
-    rows = versions(landed)
-    dup_rows = rows.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("v"))
-    dup_ids = (
-        rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("versions"))
-        .agg(F.count_if(F.col("versions") >= 2).alias("v"))
-    )
-    current = latest_records(landed)
-    nulls = current.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_FIELDS])
-    multi = (
-        current.where(F.col("vendor_id").isNotNull() & F.col("vendor_country").isNotNull())
-        .groupBy("vendor_id")
-        .agg(F.count_distinct("vendor_country").alias("n"))
-        .agg(F.count_if(F.col("n") >= 2).alias("v"))
-    )
-
-    def rule(frame: DataFrame, name: str) -> DataFrame:
-        return frame.select(F.lit(name).alias("rule"), F.col("v").cast("bigint").alias("violations"))
+    """Eight rows: each rule of the ledger and how many violations it has.
 
-    null_rules = nulls.select(*[F.col(c).cast("bigint").alias(f"null_{c}") for c in REQUIRED_FIELDS]).unpivot(
-        [], [f"null_{c}" for c in REQUIRED_FIELDS], "rule", "violations"
-    )
-    return (
-        rule(dup_rows, "duplicate_row")
-        .unionByName(rule(dup_ids, "duplicate_transaction_id"))
-        .unionByName(null_rules)
-        .unionByName(rule(multi, "vendor_multiple_countries"))
+    The ledger is shuffled once, by trade; the counts then travel with the far
+    smaller (vendor, country) and vendor totals.
+    """
+    versions_seen = F.size(F.collect_set("loaded_at"))
+    trades = landed.groupBy("transaction_id").agg(
+        (F.count("*") - versions_seen).alias("duplicate_row"),
+        (versions_seen >= 2).cast("bigint").alias("duplicate_transaction_id"),
+        F.max_by(F.struct(*REQUIRED_FIELDS), "loaded_at").alias("current"),
+    ).select(
+        "duplicate_row", "duplicate_transaction_id", "current.vendor_id", "current.vendor_country",
+        *[F.col(f"current.{c}").isNull().cast("bigint").alias(f"null_{c}") for c in REQUIRED_FIELDS],
     )
+    counted = ["duplicate_row", "duplicate_transaction_id", *[f"null_{c}" for c in REQUIRED_FIELDS]]
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted]
+    vendors = trades.groupBy("vendor_id", "vendor_country").agg(*sums).groupBy("vendor_id").agg(
+        *sums, F.count("vendor_country").alias("countries"))
+    several = F.count_if(F.col("vendor_id").isNotNull() & (F.col("countries") >= 2))
+    return vendors.agg(*sums, several.alias("vendor_multiple_countries")).unpivot(
+        [], [*counted, "vendor_multiple_countries"], "rule", "violations")
 
 
 def ledger_correction_audit(landed: DataFrame) -> DataFrame:

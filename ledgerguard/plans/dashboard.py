@@ -162,7 +162,6 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, countries=SLICE_CO
 def slice_model_metrics(spark: SparkSession, data_dir: str, countries=SLICE_COUNTRIES,
                         commodities=SLICE_COMMODITIES, tiers=SLICE_TIERS) -> DataFrame:
     """Hold-out quality of the logistic model retrained on one slice."""
-    sliced = ledger_slice(spark, data_dir, countries, commodities, tiers)
-    return models.slice_metrics(sliced)
+    return models.slice_metrics(ledger_slice(spark, data_dir, countries, commodities, tiers).persist())
 
 
