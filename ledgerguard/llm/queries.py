@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.llm import (
+    centroid_clusters,
     decontamination,
     language_model,
     licenses,
+    merkle_manifest,
     mixing,
     near_duplicates,
     page_text,
@@ -18,6 +20,7 @@ from ledgerguard.llm import (
     quality,
     sharding,
     token_files,
+    vector_search,
 )
 
 
@@ -78,3 +81,28 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from nine tenths of them."""
     return language_model.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector after ten rounds of k-means with eight centroids."""
+    return centroid_clusters.with_inertia(*centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which one document in five may have lost its capitals."""
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    about = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", merkle_manifest.row_hash(*about, F.col("text")).alias("leaf"),
+        F.when(altered, merkle_manifest.row_hash(*about, small)).alias("altered_leaf"))
+    proven = merkle_manifest.build_manifest(leaves, key="doc_id", group="source")
+    folded = merkle_manifest.folded_root(F.coalesce("altered_leaf", "leaf"), F.col("path"))
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_hash(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
