@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.config import MAHALANOBIS_THRESHOLD_3
-from ledgerguard.operators import alerts, analytics, mahalanobis
+from ledgerguard.operators import alerts, analytics, mahalanobis, risk_cube
 from ledgerguard.plans import inputs, models
 from ledgerguard.sources import sinks, tables
 
@@ -159,6 +159,17 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, countries=SLICE_CO
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
+def risk_cube_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dashboard figures of every combination of country, commodity and tier, written as ``cube``.
+
+    The cells behind it are written as ``cells``; ``risk_cube.selection_figures``
+    answers any choice of several values from them, without the ledger.
+    """
+    root = os.path.join(sinks.output_root(spark, out_dir), "risk_cube")
+    cells = sinks.write_parquet(risk_cube.cube_cells(inputs.scored(spark, data_dir, materialized=False)), os.path.join(root, "cells"))
+    return sinks.write_parquet(risk_cube.risk_cube(cells), os.path.join(root, "cube"))
+
+
 def slice_model_metrics(spark: SparkSession, data_dir: str, countries=SLICE_COUNTRIES,
                         commodities=SLICE_COMMODITIES, tiers=SLICE_TIERS) -> DataFrame:
     """Hold-out quality of the logistic model retrained on one slice."""
