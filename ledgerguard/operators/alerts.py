@@ -199,6 +199,19 @@ def vendor_daily_spikes(ledger: DataFrame, ratio_cut: float = 3.0, top: int = 10
     )
 
 
+def vendor_weekly_volume(ledger: DataFrame, days: int = 7) -> DataFrame:
+    """Per vendor and day with a trade: trades and value of the ``days`` calendar days that end on it.
+
+    The frame runs over the vendor-day totals by date, so that days without
+    trades count as days, and a vendor's partition has one row a day at most.
+    """
+    daily = ledger.groupBy("vendor_id", "date").agg(
+        F.count("*").alias("txns"), F.sum("total_value_usd").alias("value"))
+    last_days = Window.partitionBy("vendor_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    return daily.select(
+        "vendor_id", "date", F.sum("txns").over(last_days).alias("txns_7d"), F.sum("value").over(last_days).alias("volume_7d_usd"))
+
+
 # Reference SQL (DuckDB dialect) over the current-ledger view ``L``; tests
 # compare each report with it.
 TBML_VENDOR_ALERTS_SQL = """
@@ -270,3 +283,10 @@ SELECT vendor_id, vendor_country, count(*) AS total_txns, sum(total_value_usd) A
             THEN 1 ELSE 0 END AS is_sanctioned
 FROM L GROUP BY vendor_id, vendor_country
 """
+
+VENDOR_WEEKLY_VOLUME_SQL = """
+SELECT d.vendor_id, d.date, count(*) AS txns_7d, sum(L.total_value_usd) AS volume_7d_usd
+FROM (SELECT DISTINCT vendor_id, date FROM L) d
+JOIN L ON L.vendor_id = d.vendor_id AND L.date BETWEEN d.date - 6 AND d.date
+GROUP BY d.vendor_id, d.date
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerguard.functions.columns import month_key, ntz_literal
-from ledgerguard.operators import ledger_quality
+from ledgerguard.operators import harmonise, ledger_quality
 from ledgerguard.plans import inputs
 from ledgerguard.sources import sinks, tables
 from ledgerguard.sources.ledger import (
@@ -102,6 +102,18 @@ def ledger_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.write_parquet(current_ledger(landed, keep_loaded_at=True), os.path.join(root, "ledger"))
 
 
+def ledger_harmonise_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current ledger written with countries, commodities and payment methods in their standard spelling.
+
+    Values that no standard spelling covers are written beside it, with their trade counts.
+    """
+    root = os.path.join(sinks.output_root(spark, out_dir), "ledger_harmonise")
+    spellings = harmonise.standard_spellings(tables.country_codes(inputs.prepare(spark), data_dir), tables.commodity_codes(spark, data_dir))
+    ledger = sinks.write_parquet(harmonise.harmonise_ledger(inputs.ledger(spark, data_dir), spellings), os.path.join(root, "ledger"))
+    sinks.write_parquet(harmonise.without_standard(ledger, spellings), os.path.join(root, "without_standard"))
+    return ledger
+
+
 def latest_records_frame(landed: DataFrame) -> DataFrame:
     """The latest delivery of every trade (required-field failures included)."""
     return latest_records(landed).select(*LANDED_COLUMNS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerguard.config import MAHALANOBIS_THRESHOLD_6, SCORE_COLUMNS
 from ledgerguard.functions.columns import ntz_literal
-from ledgerguard.operators import mahalanobis, ml
+from ledgerguard.operators import calibration, mahalanobis, ml
 from ledgerguard.plans import inputs
 from ledgerguard.sources import sinks
 
@@ -198,6 +198,24 @@ def fraud_scoring_job(spark: SparkSession, data_dir: str, cut: str = "2024-07-01
     return scored_by_saved_model(path, rows.where(~known))
 
 
+def fraud_calibration_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fraud probabilities of the test trades, before and after calibration on trades that trained nothing.
+
+    The forest and its calibration are saved as one pipeline in a new folder;
+    how well the probabilities match the frauds is written as ``reliability``.
+    """
+    root = os.path.join(sinks.output_root(spark, out_dir), "fraud_calibration")
+    rows = sinks.materialize(ml.stratified_split(matrix(spark, data_dir)), "fraud-features")
+    test, rest = rows.where("is_test"), rows.where("NOT is_test").drop("is_test")
+    parts = ml.stratified_split(rest, calibration.CALIBRATION_SHARE, seed=calibration.CALIBRATION_SEED)
+    model = calibration.calibrated_forest(parts.where("NOT is_test"), parts.where("is_test"))
+    path = os.path.join(root, f"model-{uuid.uuid4().hex}")
+    model.save(path)
+    scored = sinks.write_parquet(calibration.calibrated_probabilities(path, test), os.path.join(root, "probabilities"))
+    sinks.write_parquet(calibration.reliability(scored), os.path.join(root, "reliability"))
+    return scored
+
+
 def slice_metrics(sliced: DataFrame, min_frauds: int = 5, max_iter: int = 500) -> DataFrame:
     """Retrain the logistic model on a slice; percent metrics, or zeros with the reason."""
     spark = sliced.sparkSession

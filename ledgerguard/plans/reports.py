@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerguard.config import DEFAULT, ScreenConfig
-from ledgerguard.operators import alerts
+from ledgerguard.functions.columns import ntz_literal
+from ledgerguard.operators import alerts, restatement
 from ledgerguard.operators.ledger_quality import ledger_constraints as constraint_report
 from ledgerguard.plans import enrichment, inputs
 from ledgerguard.sources import sinks, tables
+from ledgerguard.sources.ledger import current_ledger
 
 
 def tbml_vendor_alerts(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
@@ -43,6 +46,25 @@ def vendor_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.vendor_daily_spikes(inputs.ledger(spark, data_dir))
 
 
+def vendor_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and value of each vendor over the seven days that end on a trading day."""
+    return alerts.vendor_weekly_volume(inputs.ledger(spark, data_dir))
+
+
+def alert_restatement_job(spark: SparkSession, data_dir: str, cut: str = "2024-07-01 00:00:00", out_dir: str | None = None,
+                          cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Vendors whose alert, issued on what was loaded before ``cut``, rests on trades that have changed since.
+
+    The added, changed and withdrawn trades behind it are written as ``ledger_changes``.
+    """
+    landed = tables.landed_ledger(inputs.prepare(spark), data_dir)
+    then = sinks.materialize(current_ledger(landed.where(F.col("loaded_at") < ntz_literal(cut))), "earlier-ledger")
+    now = sinks.materialize(current_ledger(landed), "current-ledger")
+    path = os.path.join(sinks.output_root(spark, out_dir), "alert_restatement", "ledger_changes")
+    changes = sinks.write_parquet(restatement.ledger_changes(then, now), path)
+    return restatement.alert_restatements(then, now, changes, cfg)
+
+
 def vendor_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """The vendor table, written as Parquet and returned as read back."""

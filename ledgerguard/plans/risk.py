@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerguard.config import DEFAULT, MAHALANOBIS_THRESHOLD_3, SCORE_COLUMNS, ScreenConfig
 from ledgerguard.functions.columns import month_key, risk_tier as tier_of
 from ledgerguard.functions.joins import join_dimension
-from ledgerguard.operators import analytics, mahalanobis, sanctions, scoring
+from ledgerguard.operators import alerts, analytics, detectors, mahalanobis, sanctions, scoring
 from ledgerguard.plans import inputs
 from ledgerguard.plans.scoring import SCORED_COLUMNS
 from ledgerguard.sources import sinks, tables
@@ -188,3 +188,15 @@ def policy_change_impact_job(spark: SparkSession, data_dir: str, current: Screen
     tier = tier_of(scoring.composite_expr(rescored.columns, proposed), proposed)
     names = tuple(name for name, _ in current.tier_cuts) + ("LOW",)
     return analytics.tier_changes(rescored.withColumn("proposed_tier", tier), names)
+
+
+def detector_effectiveness_report(spark: SparkSession, data_dir: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Labelled fraud that each alert rule and risk score catches, its false alarms, and what only it catches."""
+    L = sinks.materialize(inputs.ledger(spark, data_dir), "current-ledger")
+    exprs = mahalanobis.base_features()
+    model = mahalanobis.fit(L, exprs, exact=True)
+    S = inputs.scored(spark, data_dir, cfg, base=L, materialized=False, distance_model=model)
+    flagged = detectors.flagged_trades(
+        S, model.distance(exprs) > MAHALANOBIS_THRESHOLD_3, alerts.structuring_alerts(L, cfg),
+        alerts.commodity_price_anomalies(L), alerts.tbml_vendor_alerts(L, cfg, ordered=False), cfg)
+    return detectors.detector_effectiveness(flagged)
