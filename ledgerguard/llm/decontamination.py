@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-#: A benchmark's distinct words are sent to every task.
-MAX_WORDS = 2_000_000
-MAX_RANK = 256
+#: Passages that share a latent space; it keeps as many dimensions, so that it loses nothing of any of them.
+BLOCK_PASSAGES = 256
+#: Blocks compared in one pass over the texts; more passages take more passes, not more memory.
+PASS_BLOCKS = 8
 MIN_COSINE = 0.4
 MIN_SIMILARITY = 0.8
 #: From this similarity on a passage counts as copied; below, as a paraphrase that must also give the answer.
@@ -83,51 +86,70 @@ def latent_basis(passages: DataFrame, ids: dict[str, int], weights: np.ndarray,
     return np.linalg.qr(basis)[0]
 
 
-class LeakFinder:
-    """Compares windows of texts with all benchmark passages."""
+class PassageBlock:
+    """Benchmark passages in a latent space of their own, to compare windows of texts with."""
 
-    def __init__(self, items: list[tuple[object, bytes]], ids: dict[str, int], weights: np.ndarray, rare: float,
-                 basis: np.ndarray) -> None:
-        self.ids, self.items = ids, [(name, split_words(text)) for name, text in items]
+    def __init__(self, passages: list[list[str]], ids: dict[str, int], weights: np.ndarray, outside: float, basis: np.ndarray) -> None:
         # One more row stands for all words that no passage has; they only lengthen a window's vector.
-        self.squares = np.append(weights, rare) ** 2
+        self.squares = np.append(weights, outside) ** 2
         self.rows = np.vstack([weights[:, None] * basis, np.zeros(basis.shape[1])]).astype(np.float32)
-        vectors = np.array([self.rows[[ids[word] for word in words]].sum(axis=0) for _, words in self.items])
+        self.ids = ids
+        vectors = np.array([self.rows[[ids[word] for word in words]].sum(axis=0) for words in passages])
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        sizes = np.array([max(SMALLEST_WINDOW, 1 << (len(words) - 1).bit_length()) for _, words in self.items])
+        sizes = np.array([max(SMALLEST_WINDOW, 1 << (len(words) - 1).bit_length()) for words in passages])
         self.by_size = [(int(size), np.flatnonzero(sizes == size), vectors[sizes == size].T) for size in np.unique(sizes)]
 
     def candidates(self, words: list[str]) -> set[tuple[int, int, int]]:
-        """(item, first word, end word) of windows whose cosine with the item is high enough.
+        """(passage, first word, end word) of windows whose cosine with the passage is high enough.
 
-        Windows are as long as the item or up to twice that, four to a length.
+        Windows are as long as the passage or up to twice that, four to a length.
         """
         unknown, get = len(self.ids), self.ids.get
         known = np.array([get(word, unknown) for word in words], np.int64)
         squares = self.squares[known]
         inside = np.where(known < unknown, squares, 0)
-        found = set()
+        # Sums over short runs of words, made once, add up to the windows of every size.
+        runs = np.arange(0, len(words), SMALLEST_WINDOW // 4)
+        squares, inside = np.add.reduceat(squares, runs), np.add.reduceat(inside, runs)
+        latent_runs, found = None, set()
         for size, members, vectors in self.by_size:
-            starts = np.arange(0, len(words), size // 4)
+            cells = np.arange(0, len(runs), size // SMALLEST_WINDOW)
+            starts = runs[cells]
 
-            def over_window(values: np.ndarray, starts: np.ndarray = starts) -> np.ndarray:
-                cells = np.add.reduceat(values, starts, axis=0)
-                total = cells.copy()
+            def over_window(values: np.ndarray, cells: np.ndarray = cells) -> np.ndarray:
+                parts = np.add.reduceat(values, cells, axis=0)
+                total = parts.copy()
                 for k in (1, 2, 3):
-                    total[:-k] += cells[k:]
+                    total[:-k] += parts[k:]
                 return total
 
             length = over_window(squares)
             # A cosine is at most the share of the window's vector that lies in known words.
             if not (over_window(inside) >= MIN_COSINE ** 2 * length).any():
                 continue
-            latent = over_window(self.rows[known])
+            if latent_runs is None:
+                latent_runs = np.add.reduceat(self.rows[known], runs, axis=0)
+            latent = over_window(latent_runs)
             cosines = latent @ vectors / np.sqrt(np.maximum(length, 1e-9))[:, None]
             for window, item in zip(*np.nonzero(cosines >= MIN_COSINE), strict=True):
                 first = int(starts[window])
                 found.add((int(members[item]), first, min(first + size, len(words))))
         return found
 
+
+class LeakFinder:
+    """Compares windows of texts with the passages of several blocks."""
+
+    def __init__(self, blocks: list[tuple]) -> None:
+        self.items = [(name, split_words(text)) for items, *_ in blocks for name, text in items]
+        self.blocks, first = [], 0
+        for items, *space in blocks:
+            self.blocks.append((first, PassageBlock([words for _, words in self.items[first:first + len(items)]], *space)))
+            first += len(items)
+
+    def candidates(self, words: list[str]) -> set[tuple[int, int, int]]:
+        return {(first + item, *window) for first, block in self.blocks for item, *window in block.candidates(words)}
+
     def find(self, text: bytes | None) -> list[tuple[object, float, bool, int, int]]:
         """(item, similarity, answer found, first word, end word) for each benchmark passage in the text, at its best place."""
         words = split_words(text)
@@ -145,52 +167,87 @@ class LeakFinder:
         return [(self.items[item][0], *place) for item, place in sorted(best.items())]
 
 
-def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-                         item_text: str = "text") -> DataFrame:
-    """Benchmark passages in every whole text: ``key``, ``item``, similarity, answered, first_word and end_word.
+def leak_finders(docs: DataFrame, benchmark: DataFrame, text: str, item: str, item_text: str) -> Iterator[Broadcast]:
+    """The benchmark's blocks, broadcast in groups of at most ``PASS_BLOCKS``.
 
-    Words are weighted by their rarity in ``docs``; a randomised SVD of the
-    passages' weighted vectors gives a latent space; windows of each text near
-    a passage there are compared with it word by word. A passage leaks if the
-    text has at least 95 % of its words in order, or 80 % and its answer (the
-    passage's last words). One row for each text and passage. Null and blank
-    texts and passages match nothing; repeated rows are reported each; an
-    empty benchmark finds nothing; other columns are ignored. A benchmark of
-    over ``MAX_WORDS`` distinct words must be given in parts.
+    Words weigh by their rarity in ``docs``. Words outside a block weigh as its
+    own do on average, so that a window's cosine doesn't depend on the corpus's size.
     """
     passages = benchmark.select(F.col(item).alias("item"), F.col(item_text).cast("binary").alias("body")).where(
         F.length(F.trim(F.coalesce(F.col(item_text), F.lit("")))) > 0)
-    # The benchmark is a test set that goes to every task; its distinct words are checked against a bound.
+    # The benchmark is a test set: its passages are few beside the texts and are compared with all of them.
     items = [(row["item"], bytes(row["body"])) for row in passages.orderBy("item", "body").toLocalIterator()]
     items = [one for one in items if split_words(one[1])]
+    if not items:
+        return
     vocabulary = sorted({word for _, body in items for word in split_words(body)})
-    if len(vocabulary) > MAX_WORDS:
-        raise ValueError(f"a benchmark has at most {MAX_WORDS} distinct words; give it in parts")
+    places = {word: i for i, word in enumerate(vocabulary)}
+    texts, total = document_frequencies(docs, text, places)
+    weights = np.log((total + 1) / (texts + 1)) + 0.1
+    spark, blocks = docs.sparkSession, []
+    for some in batched(items, BLOCK_PASSAGES):
+        own = sorted({word for _, body in some for word in split_words(body)})
+        ids, own_weights = {word: i for i, word in enumerate(own)}, weights[[places[word] for word in own]]
+        bodies = spark.createDataFrame([(body,) for _, body in some], "body binary")
+        basis = latent_basis(bodies, ids, own_weights, min(len(some), len(own)))
+        blocks.append((some, ids, own_weights, float(np.sqrt((own_weights**2).mean())), basis.astype(np.float32)))
+        if len(blocks) == PASS_BLOCKS:
+            yield spark.sparkContext.broadcast(blocks)
+            blocks = []
+    if blocks:
+        yield spark.sparkContext.broadcast(blocks)
+
+
+def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
+                         item_text: str = "text") -> DataFrame:
+    """Benchmark passages in every whole text: ``key``, ``item``, similarity, answered, first_word and end_word.
+
+    Words are weighted by their rarity in ``docs``; a randomised SVD of the
+    weighted vectors of each block of passages gives a latent space; windows of
+    each text near a passage there are compared with it word by word. A passage
+    leaks if the text has at least 95 % of its words in order, or 80 % and its
+    answer (the passage's last words). One row for each text and passage. Null
+    and blank texts and passages match nothing; repeated rows are reported
+    each; an empty benchmark finds nothing; other columns are ignored.
+    """
     key_kind, item_kind = docs.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     schema = f"`{key}` {key_kind}, `{item}` {item_kind}, similarity double, answered boolean, first_word long, end_word long"
-    if not items:
-        return docs.sparkSession.createDataFrame([], schema)
-    ids = {word: i for i, word in enumerate(vocabulary)}
-    texts, total = document_frequencies(docs, text, ids)
-    weights, rare = np.log((total + 1) / (texts + 1)) + 0.1, float(np.log(total + 1) + 0.1)
-    basis = latent_basis(passages.select("body"), ids, weights, min(MAX_RANK, len(items), len(ids)))
-    shared = docs.sparkSession.sparkContext.broadcast((items, ids, weights, rare, basis.astype(np.float32)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = LeakFinder(*shared.value)
-        for batch in batches:
-            rows = [(i, *match) for i, body in enumerate(batch.column(1)) for match in finder.find(body.as_py())]
-            at, *columns = zip(*rows, strict=True) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())),
-                 *map(pa.array, columns, (item_type, pa.float64(), pa.bool_(), pa.int64(), pa.int64()))],
-                names=[key, item, "similarity", "answered", "first_word", "end_word"])
-
     item_type = to_arrow_type(benchmark.schema[item].dataType)
-    return docs.select(key, F.col(text).cast("binary")).mapInArrow(run, schema)
+    found = docs.sparkSession.createDataFrame([], schema)
+
+    def search(blocks: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = LeakFinder(blocks.value)
+            for batch in batches:
+                rows = [(i, *match) for i, body in enumerate(batch.column(1)) for match in finder.find(body.as_py())]
+                at, *columns = zip(*rows, strict=True) if rows else [()] * 6
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at, pa.int64())),
+                     *map(pa.array, columns, (item_type, pa.float64(), pa.bool_(), pa.int64(), pa.int64()))],
+                    names=[key, item, "similarity", "answered", "first_word", "end_word"])
+        return run
+
+    for number, blocks in enumerate(leak_finders(docs, benchmark, text, item, item_text)):
+        some = docs.select(key, F.col(text).cast("binary")).mapInArrow(search(blocks), schema)
+        found = found.unionAll(some) if number else some
+    return found
 
 
-def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage; rows with a null key all stay."""
-    leaks = find_benchmark_leaks(docs, benchmark, key, text).select(key).distinct()
-    return docs.join(leaks, key, "left_anti").select(*docs.columns)
+def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                            item_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, dropped in the pass that finds them.
+
+    Each row is judged by its own text, so null and repeated keys make no difference.
+    """
+    def search(blocks: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = LeakFinder(blocks.value)
+            for batch in batches:
+                bodies = batch.column(batch.schema.get_field_index(text)).cast(pa.binary())
+                yield batch.filter(pa.array([not finder.find(body.as_py()) for body in bodies], pa.bool_()))
+        return run
+
+    kept = docs
+    for blocks in leak_finders(docs, benchmark, text, item, item_text):
+        kept = kept.mapInArrow(search(blocks), docs.schema)
+    return kept

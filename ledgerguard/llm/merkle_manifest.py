@@ -120,7 +120,8 @@ def build_manifest(rows: DataFrame, key: str, group: str, leaf: str = "leaf") ->
     subroots = trees.where("n = 1").select("tree", "hash").unionAll(
         leaves.groupBy("tree").agg(F.first("hash").alias("hash"), F.count("*").alias("n")).where("n = 1").select("tree", "hash"))
     subroots = materialize(subroots, "subroots")
-    top = build_levels(subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), "hash"))
+    top = build_levels(materialize(
+        subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), "hash"), "top-leaves"))
     last = top.where("n = 1").select("level", "hash").first() or subroots.select(F.lit(0).alias("level"), "hash").first()
     if last is None:
         return rows.select("*", *(F.lit(None).cast("string").alias(name) for name in ("subroot", "root")),

@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerguard.functions.graph import connected_components
+from ledgerguard.functions.joins import broadcast_if_small
 from ledgerguard.sources.sinks import materialize
 
 BITS = 64
@@ -116,6 +117,18 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, limit: int = BUCKET_LI
             "fingerprint", F.explode(F.array(*finer)).alias("mask")).distinct(), "bucket-split")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int, key: str, text: str) -> DataFrame:
+    """``key``, fingerprint, component (a number of the group's own) and component_id of every row."""
+    printed = materialize(fingerprints(docs, shingle, key, text), "fingerprints")
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(key).alias("least")), "distinct-fingerprints")
+    parts = connected_components(fingerprint_links(distinct, radius))
+    placed = distinct.join(parts, distinct["fingerprint"] == parts["node"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    names = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = placed.join(names, "component").select("fingerprint", "component", "component_id")
+    return printed.join(named, "fingerprint").select(key, "fingerprint", "component", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, key: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """``key``, fingerprint and component_id: the least key reachable over links of at most ``radius`` bits.
@@ -125,21 +138,32 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, ke
     unless it holds nothing else. An empty table gives an empty result; other
     columns are ignored.
     """
-    printed = materialize(fingerprints(docs, shingle, key, text), "fingerprints")
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(key).alias("least")), "distinct-fingerprints")
-    parts = connected_components(fingerprint_links(distinct, radius))
-    placed = distinct.join(parts, distinct["fingerprint"] == parts["node"], "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    names = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = placed.join(names, "component").select("fingerprint", "component_id")
-    return printed.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return _grouped(docs, shingle, radius, key, text).select(key, "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose ``key`` names their near-duplicate group: one document of each.
+    """One row of ``docs`` for each near-duplicate group: the one with the least ``key`` that no other row has.
 
-    Rows with a null key can't be told apart and all stay.
+    Groups whose rows all have a null or repeated key can't be thinned out by
+    key; their rows are fingerprinted again and the first text of each group
+    stays.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, key, text)
-    copies = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(copies, key, "left_anti").select(*docs.columns)
+    groups = materialize(_grouped(docs, shingle, radius, key, text), "near-duplicate-groups")
+    shared = materialize(groups.groupBy(F.col(key).alias("shared_key")).agg(F.count("*").alias("rows")).where(
+        "rows > 1 OR shared_key IS NULL").select("shared_key"), "shared-keys")
+    if shared.isEmpty():
+        copies = groups.where(F.col(key) != F.col("component_id")).select(key)
+        return docs.join(copies, key, "left_anti").select(*docs.columns)
+    own = groups.join(broadcast_if_small(shared), F.col(key).eqNullSafe(F.col("shared_key")), "left_anti")
+    kept = own.groupBy("component").agg(F.min(key).alias(key))
+    unnamed = groups.select("fingerprint", "component").distinct().join(kept, "component", "left_anti").select(
+        F.col("fingerprint").alias("print"), F.col("component").alias("print_group"))
+
+    @F.pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([simhash(None if body is None else bytes(body), shingle) for body in texts], dtype="int64")
+
+    first = F.row_number().over(Window.partitionBy("print_group").orderBy(text))
+    others = docs.join(broadcast_if_small(shared), F.col(key).eqNullSafe(F.col("shared_key")), "left_semi").withColumn(
+        "print", fingerprint(F.col(text).cast("binary"))).join(unnamed, "print").withColumn("print_rank", first).where("print_rank = 1")
+    return docs.join(kept.select(key), key, "left_semi").select(*docs.columns).unionByName(others.select(*docs.columns))

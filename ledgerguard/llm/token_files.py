@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -125,7 +126,7 @@ class WordEncoder:
     Byte-level vocabularies cut a text before each space that follows another
     character than white space. So the ids of such pieces, end to end, are
     those of the text. Texts with white space before a space or at their end
-    are encoded whole.
+    are encoded whole, and so are those that spell out a special token.
     """
 
     WHOLE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]( |\z)"
@@ -133,7 +134,8 @@ class WordEncoder:
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = "|".join([self.WHOLE, *(re.escape(token.content) for token in special)])
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a character stands for a byte
@@ -152,7 +154,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """Ids of each text."""
-        whole = pc.match_substring_regex(texts, self.WHOLE)
+        whole = pc.match_substring_regex(texts, self.whole)
         parted = iter(self._encode_parted(texts.filter(pc.invert(whole))))
         encoded = iter(self.encode_all(texts.filter(whole).to_pylist()))
         return [next(encoded if one else parted) for one in whole.to_pylist()]
@@ -183,7 +185,8 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
     the shard's ids, with its documents' keys and where each ends. Returns the
     table read back from ``out_dir``, which must be new; without it a new
     folder under the session's shared one is taken. Null and empty texts have
-    the end id alone; null keys come first; an empty table gives no shards.
+    the end id alone; null keys come first; rows of equal key are ordered by
+    text; an empty table gives no shards.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()  # sent with the job: executors need no copy of the file
@@ -221,7 +224,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, out_di
     whole = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("body"))
     size = whole.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     path = out_dir or f"{checkpoint_root(docs.sparkSession)}/token-shards-{uuid.uuid4().hex}"
-    ordered = whole.repartitionByRange(size // RANGE_BYTES + 1, key).sortWithinPartitions(key)
+    ordered = whole.repartitionByRange(size // RANGE_BYTES + 1, key).sortWithinPartitions(key, "body")
     ordered.mapInArrow(write, schema).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
     return read_token_shards(docs.sparkSession, path)
 

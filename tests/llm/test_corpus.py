@@ -88,6 +88,17 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, docs, empty):
+    # Copies with unique, repeated and null keys; each text must stay once.
+    texts = {name: f"{PROSE} {name}" + " ".join(f"{name}{i}" for i in range(60)) for name in "abcde"}
+    rows = [(1, "a"), (2, "a"), (3, "b"), (3, "b"), (3, "a"), (None, "c"), (None, "c"), (None, "d"), (7, "d"), (8, "e"), (8, "e"), (8, "c")]
+    table = spark.createDataFrame([(i, texts[name], name) for i, name in rows], SCHEMA)
+    assert sorted(r.source for r in near_duplicates.without_near_duplicates(table).collect()) == list("abcde")
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and 2 not in by_id(kept) and 5 not in by_id(kept)
+    assert near_duplicates.without_near_duplicates(empty).count() == 0
+
+
 def test_masks_cover_every_three_bits():
     masks = near_duplicates.covering_masks(3)
     rng = np.random.default_rng(0)
@@ -149,6 +160,25 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontamination.find_benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_copies_are_found_in_a_large_benchmark(spark):
+    # 300 made-up passages take two latent spaces; each stands once, word for word, in a longer text.
+    rng = np.random.default_rng(9)
+    words = np.array([f"w{i}" for i in range(3000)])
+    odds = 1 / np.arange(1, 3001)
+
+    def prose(length):
+        return " ".join(rng.choice(words, length, p=odds / odds.sum()))
+
+    passages = [prose(int(rng.integers(15, 60))) for _ in range(300)]
+    texts = [f"{prose(60)} {passage} {prose(60)}" for passage in passages] + [prose(150) for _ in range(50)]
+    table = spark.createDataFrame([(i if i % 2 else None, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_leaks(table, benchmark).collect()}
+    assert sum((i, i) in found for i in range(1, 300, 2)) >= 0.99 * 150
+    kept = decontamination.without_benchmark_leaks(table, benchmark)
+    assert kept.columns == table.columns and 50 <= kept.count() <= 53
+
+
 def test_model_scores(spark, docs, empty):
     rows = by_id(language_model.score_texts(docs))
     assert rows[4].n_tokens == 1 and rows[8].n_tokens == 30001 and all(r.score < 0 for r in rows.values())
@@ -172,6 +202,17 @@ def test_token_files_round_trip(docs, empty):
     assert token_files.token_digest(token_files.write_token_shards(empty, path, end_id=2)).count() == 0
 
 
+def test_special_tokens_spelled_out(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["a b <|endoftext|> c", "<|endoftext|>", "a<|endoftext|>b c d"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = by_id(token_files.token_digest(token_files.write_token_shards(table, path, end_id=2)))
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert 50256 in ids and (rows[i].n_tokens, rows[i].ids_crc32) == (len(ids), zlib.crc32(ids))
+
+
 def test_wavelet_matrix_lookups():
     numbers = np.random.default_rng(2).integers(0, 50, 3000).astype(np.uint32)
     matrix = token_files.WaveletMatrix.build(numbers, 6)
