@@ -25,6 +25,11 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
+def finite_or_null(c: str | Column) -> Column:
+    """Infinite values and NaN become NULL."""
+    return F.when(F.abs(col(c)) < float("inf"), col(c))
+
+
 def clamp(c: Column, lo: float, hi: float) -> Column:
     """Clamp to [lo, hi]; NULL stays NULL."""
     return F.when(c.isNull(), F.lit(None)).when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)

@@ -262,7 +262,7 @@ def top_risk_vendors(scored: DataFrame, k: int = 50) -> DataFrame:
     cols = [*SCORE_COLUMNS, "composite_risk_score"]
     per_vendor = scored.groupBy("vendor_id", "vendor_country").agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.sum("total_value_usd").cast("bigint").alias("total_value_usd"),
+        F.sum("total_value_usd").try_cast("bigint").alias("total_value_usd"),
         *[F.round(F.avg(c), 2).alias(f"avg_{c}") for c in cols],
     )
     return (

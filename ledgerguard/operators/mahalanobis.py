@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerguard.config import MAHALANOBIS_FEATURES, MAHALANOBIS_THRESHOLD_3, MAHALANOBIS_THRESHOLD_6
-from ledgerguard.functions.columns import clamp, log1p_pos, price_deviation_pct
+from ledgerguard.functions.columns import clamp, finite_or_null, log1p_pos, price_deviation_pct
 from ledgerguard.functions.stats import approx_median, exact_medians, moments, quadratic_form
 
 
@@ -46,14 +46,15 @@ class DistanceModel:
 
 
 def base_features() -> dict[str, Column]:
-    return {name: F.col(name) for name in MAHALANOBIS_FEATURES}
+    """Volume, unit price and amount; an infinite value counts as missing, since no centre could be fitted with it."""
+    return {name: finite_or_null(name) for name in MAHALANOBIS_FEATURES}
 
 
 def extended_features() -> dict[str, Column]:
     feats = base_features()
-    feats["price_dev_pct"] = price_deviation_pct()
-    feats["log_total_value_usd"] = log1p_pos("total_value_usd")
-    feats["log_volume_mt"] = log1p_pos("volume_mt")
+    feats["price_dev_pct"] = finite_or_null(price_deviation_pct())
+    feats["log_total_value_usd"] = finite_or_null(log1p_pos("total_value_usd"))
+    feats["log_volume_mt"] = finite_or_null(log1p_pos("volume_mt"))
     return feats
 
 

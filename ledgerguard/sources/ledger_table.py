@@ -57,27 +57,34 @@ class LedgerTable:
         self.log_path = os.path.join(root, "log")
         self.commit_path = os.path.join(root, "_commits")
 
-    def _commits(self) -> tuple[int, int]:
-        """(last version, last base version) of the commit log; (0, 0) before the first merge."""
+    def _commits(self, as_of: int | None = None) -> tuple[int, int]:
+        """(last version, last base version) of the commit log up to ``as_of``; (0, 0) before the first merge."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
         except AnalysisException:
             return 0, 0
+        if as_of is not None:
+            log = log.where(F.col("version") <= as_of)
         row = log.agg(F.max("version").alias("v"), F.max(F.when(F.col("base"), F.col("version"))).alias("b")).first()
         return (0 if row["v"] is None else int(row["v"])), (0 if row["b"] is None else int(row["b"]))
 
     def head(self) -> int:
         return self._commits()[0]
 
-    def committed_log(self) -> DataFrame:
-        version, base = self._commits()
+    def committed_log(self, as_of: int | None = None) -> DataFrame:
+        version, base = self._commits(as_of)
         if version == 0:
             return self.spark.createDataFrame([], LANDED_SCHEMA)
         log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         return log.where((F.col("version") <= version) & (F.col("version") >= base)).select(*LANDED_COLUMNS)
 
-    def read(self) -> DataFrame:
-        return latest_records(self.committed_log()).select(*LANDED_COLUMNS)
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The latest record per trade, now or as it was after the merge that made version ``as_of``."""
+        return latest_records(self.committed_log(as_of)).select(*LANDED_COLUMNS)
+
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """Records that version ``until`` (default: the newest) holds and version ``since`` did not."""
+        return self.read(until).exceptAll(self.read(since))
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Merge one landed batch; the newest load of each trade wins, ties keep the stored row."""
