@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -233,3 +234,32 @@ def test_page_text(spark):
     assert rows[3] == "Head 3\nSame line & all\nOwn text3"
     assert (rows[20], rows[21], rows[22]) == ("", "", "Body of a page <x")
     assert not re.search("Menu|Nice|frame", "".join(rows.values()))
+
+
+ARTICLE = "<section><h2 id='related-work'>Related work</h2><p>A first sentence with a <span class='social'>marked</span> word.</section>" \
+          "<div>A second part of the article.</div>"
+ARTICLE_TEXT = "Related work\nA first sentence with a marked word.\nA second part of the article."
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}<div class='sidebar'>Side</div></body>", "<article class='social'>{}</article><div>Foot</div>",
+    "<div class='content with-nav'>{}</div><div class='ad-box'>Buy</div>", "<body><form action='/'>{}</form><nav>Menu</nav></body>",
+    "<script>" + "var a = 1; " * 50 + "</script><div class='widget'>{}</div>",
+])
+def test_frames_around_an_article_keep_it(page):
+    assert page_text.main_text(page.format(ARTICLE), set()) in (ARTICLE_TEXT, ARTICLE_TEXT + "\nFoot")
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    pages = [(i, f"https://a.example/?from={i}", f"<body><div>{PROSE}</div><ul><li>One</ul><section>Two</section></body>") for i in range(8)]
+    pages += [(i, f"https://b.example/{i}", f"<body><p>Page {i} {PROSE}<ul><li>One</ul></body>") for i in range(10, 18)]
+    rows = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.text for r in rows if r.page_id < 10} == {f"{PROSE}\nOne\nTwo"}
+    assert {r.text for r in rows if r.page_id >= 10} == {f"Page {i} {PROSE}" for i in range(10, 18)}
+
+
+def test_broken_pages_take_seconds():
+    start = time.process_time()
+    for page in ("<div>a" * 150_000, "<div>" * 100_000 + "</p></div>" * 50_000 + "b", "<p>c" * 200_000 + "</div>" * 100_000):
+        assert page_text.main_text(page, set()) and page_text.subtree_hashes(page)
+    assert time.process_time() - start < 60
