@@ -86,6 +86,25 @@ def latent_basis(passages: DataFrame, ids: dict[str, int], weights: np.ndarray,
     return np.linalg.qr(basis)[0]
 
 
+def _windows(quarters: np.ndarray) -> np.ndarray:
+    """Sums over windows of four neighbouring quarters, one starting at each."""
+    total = quarters.copy()
+    for k in (1, 2, 3):
+        total[:-k] += quarters[k:]
+    return total
+
+
+def _quarters_by_size(shortest: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
+    """Sums over the quarters of windows of each size, sizes ascending, from those of the smallest window."""
+    size, sums = SMALLEST_WINDOW, shortest
+    for wanted in sizes:
+        while size < wanted:
+            if len(sums) % 2:
+                sums = np.concatenate([sums, np.zeros_like(sums[:1])])
+            size, sums = 2 * size, sums[::2] + sums[1::2]
+        yield sums
+
+
 class PassageBlock:
     """Benchmark passages in a latent space of their own, to compare windows of texts with."""
 
@@ -104,36 +123,33 @@ class PassageBlock:
 
         Windows are as long as the passage or up to twice that, four to a length.
         """
-        unknown, get = len(self.ids), self.ids.get
-        known = np.array([get(word, unknown) for word in words], np.int64)
+        unknown, get, quarter = len(self.ids), self.ids.get, SMALLEST_WINDOW // 4
+        known = np.full(-(-len(words) // quarter) * quarter, unknown, np.int64)
+        known[:len(words)] = [get(word, unknown) for word in words]
         squares = self.squares[known]
+        squares[len(words):] = 0
         inside = np.where(known < unknown, squares, 0)
-        # Sums over short runs of words, made once, add up to the windows of every size.
-        runs = np.arange(0, len(words), SMALLEST_WINDOW // 4)
-        squares, inside = np.add.reduceat(squares, runs), np.add.reduceat(inside, runs)
-        latent_runs, found = None, set()
-        for size, members, vectors in self.by_size:
-            cells = np.arange(0, len(runs), size // SMALLEST_WINDOW)
-            starts = runs[cells]
-
-            def over_window(values: np.ndarray, cells: np.ndarray = cells) -> np.ndarray:
-                parts = np.add.reduceat(values, cells, axis=0)
-                total = parts.copy()
-                for k in (1, 2, 3):
-                    total[:-k] += parts[k:]
-                return total
-
-            length = over_window(squares)
+        known = known.reshape(-1, quarter)
+        sizes, worth, needed = [size for size, *_ in self.by_size], [], np.zeros(len(known), bool)
+        for (size, members, vectors), *sums in zip(
+                self.by_size, *(_quarters_by_size(values.reshape(-1, quarter).sum(axis=1), sizes) for values in (squares, inside)), strict=True):
+            length, within = map(_windows, sums)
             # A cosine is at most the share of the window's vector that lies in known words.
-            if not (over_window(inside) >= MIN_COSINE ** 2 * length).any():
+            windows = np.flatnonzero(within >= MIN_COSINE ** 2 * length)
+            worth.append((size, members, vectors, windows, length[windows]))
+            step = size // SMALLEST_WINDOW
+            reached = (windows[:, None] * step + np.arange(4 * step)).ravel()
+            needed[reached[reached < len(needed)]] = True
+        latent = np.zeros((len(known), self.rows.shape[1]), np.float32)
+        latent[needed] = sum(self.rows[column] for column in known[needed].T)
+        found = set()
+        for (size, members, vectors, windows, length), sums in zip(worth, _quarters_by_size(latent, sizes), strict=True):
+            if not len(windows):
                 continue
-            if latent_runs is None:
-                latent_runs = np.add.reduceat(self.rows[known], runs, axis=0)
-            latent = over_window(latent_runs)
-            cosines = latent @ vectors / np.sqrt(np.maximum(length, 1e-9))[:, None]
+            cosines = _windows(sums)[windows] @ vectors / np.sqrt(np.maximum(length, 1e-9))[:, None]
             for window, item in zip(*np.nonzero(cosines >= MIN_COSINE), strict=True):
-                first = int(starts[window])
-                found.add((int(members[item]), first, min(first + size, len(words))))
+                start = int(windows[window]) * size // 4
+                found.add((int(members[item]), start, min(start + size, len(words))))
         return found
 
 
