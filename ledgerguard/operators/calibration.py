@@ -7,40 +7,54 @@ seen maps them back: the best fit to the labels that never falls.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from dataclasses import dataclass
+
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerguard.operators import ml
+from ledgerguard.operators.forest import Forest
 
 #: Share of the training trades, per label, that calibrates the model instead of training it.
 CALIBRATION_SHARE = 0.3
 CALIBRATION_SEED = 7
 
 
-def calibrated_forest(train: DataFrame, held_out: DataFrame, features=ml.MODEL_FEATURES) -> PipelineModel:
-    """The forest fitted on ``train`` and its calibration fitted on ``held_out``, as one pipeline.
+@dataclass(frozen=True)
+class CalibratedForest:
+    """A forest and the calibration of its probabilities, saved together in one folder."""
+
+    forest: Forest
+    calibration: IsotonicRegressionModel
+
+    def save(self, path: str) -> None:
+        self.forest.save(f"{path}/forest")
+        self.calibration.save(f"{path}/calibration")
+
+    @staticmethod
+    def load(path: str) -> CalibratedForest:
+        return CalibratedForest(Forest.load(f"{path}/forest"), IsotonicRegressionModel.load(f"{path}/calibration"))
+
+
+def calibrated_forest(train: DataFrame, held_out: DataFrame, features=ml.MODEL_FEATURES) -> CalibratedForest:
+    """The forest fitted on ``train`` and its calibration fitted on ``held_out``.
 
     Equal scores are one point of the regression, weighted by their trades, so
     the fit works on at most as many points as the forest has different answers.
     """
-    steps = [VectorAssembler(inputCols=list(features), outputCol="features"), ml.fit_forest(train, features)]
-    fraud = vector_to_array("probability").getItem(1)
-    points = PipelineModel(steps).transform(held_out).groupBy(fraud.alias("fraud")).agg(
-        F.avg("label").alias("share"), F.count("*").cast("double").alias("trades")).withColumn(
-        "probability", array_to_vector(F.array(1 - F.col("fraud"), F.col("fraud"))))
-    isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="share", weightCol="trades",
+    forest = ml.fit_forest(train, features)
+    points = held_out.groupBy(forest.probability().alias("raw_probability")).agg(
+        F.avg("label").alias("share"), F.count("*").cast("double").alias("trades"))
+    isotonic = IsotonicRegression(featuresCol="raw_probability", labelCol="share", weightCol="trades",
                                   predictionCol="calibrated_probability")
-    return PipelineModel([*steps, isotonic.fit(points)])
+    return CalibratedForest(forest, isotonic.fit(points))
 
 
 def calibrated_probabilities(path: str, trades: DataFrame) -> DataFrame:
-    """Raw and calibrated probability of feature rows under a saved pipeline."""
-    return PipelineModel.load(path).transform(trades).select(
-        "transaction_id", "label", vector_to_array("probability").getItem(1).alias("raw_probability"), "calibrated_probability")
+    """Raw and calibrated probability of feature rows under a saved model."""
+    model = CalibratedForest.load(path)
+    return model.calibration.transform(trades.select("transaction_id", "label", model.forest.probability().alias("raw_probability")))
 
 
 def reliability(scored: DataFrame, intervals: int = 10) -> DataFrame:

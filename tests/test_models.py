@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerguard.operators import ml
+from ledgerguard.operators import forest, ml
 from ledgerguard.sources import tables
 
 
@@ -95,3 +95,38 @@ def test_logistic_matches_exact_optimum(spark):
         beta -= np.linalg.solve(H, grad)
     p_exact = 1 / (1 + np.exp(-A @ beta))
     assert np.abs(p_spark["probability"].values - p_exact).max() < 1e-3
+
+
+def test_forest_keeps_no_storage_for_each_tree(spark):
+    """Two trees or forty: the fit keeps the hash and one code per feature of each trade."""
+    rng = np.random.default_rng(5)
+    x = rng.random((4000, 2))
+    rows = spark.createDataFrame([(f"T{i}", float(a), float(b), int(a + b > 1.2)) for i, (a, b) in enumerate(x)],
+                                 "transaction_id string, a double, b double, label int").persist()
+    kept = []
+    persist = type(rows).persist
+
+    def watched(frame, *level):
+        kept.append(frame)
+        return persist(frame, *level)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(rows), "persist", watched)
+        few, many = forest.fit(rows, ["a", "b"], trees=2, depth=3), forest.fit(rows, ["a", "b"], trees=40, depth=3)
+    size = [k.selectExpr("sum(length(keys) + length(codes)) AS bytes").first().bytes for k in kept]
+    assert size == [4000 * (8 + 2)] * 2
+    assert len(few.cut) == 2 and len(many.cut) == 40
+
+
+def test_forest_learns_and_reads_back_equal(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    x = rng.random((6000, 3))
+    rows = spark.createDataFrame([(f"T{i}", *map(float, r), int((r[0] > 0.7) != (r[1] > 0.4))) for i, r in enumerate(x)],
+                                 "transaction_id string, a double, b double, c double, label int")
+    model = forest.fit(rows.where("hash(transaction_id) % 2 = 0"), ["a", "b", "c"], trees=30, depth=5)
+    test = ml.predict(model, rows.where("hash(transaction_id) % 2 != 0")).toPandas()
+    assert (test.prediction == test.label).mean() > 0.95
+    model.save(str(tmp_path / "forest"))
+    read = ml.predict(forest.Forest.load(str(tmp_path / "forest")), rows.where("hash(transaction_id) % 2 != 0")).toPandas()
+    assert test.sort_values("transaction_id").probability.tolist() == read.sort_values("transaction_id").probability.tolist()
+    assert model.importances[2] < 0.1
