@@ -59,12 +59,13 @@ def encode_categories(frame: DataFrame) -> DataFrame:
 
     Codes number the sorted distinct values (NULL as 'Unknown') from 0. The
     fitted indexers hold only the distinct labels; applying them is a per-row
-    lookup, so no join back to the frame is needed.
+    lookup, so no join back to the frame is needed. They are fitted on the
+    distinct combinations, since their own count of labels is slow for each row.
     """
     out = frame.select("*", *[F.coalesce(F.col(src), F.lit("Unknown")).alias(f"_{src}") for src, _ in CATEGORICAL])
     indexer = StringIndexer(inputCols=[f"_{src}" for src, _ in CATEGORICAL], outputCols=[f"_{dst}" for _, dst in CATEGORICAL],
                             stringOrderType="alphabetAsc", handleInvalid="keep")
-    out = indexer.fit(out).transform(out)
+    out = indexer.fit(out.select(indexer.getInputCols()).distinct()).transform(out)
     # Casting drops the nominal metadata, so trees treat codes as ordered numbers.
     codes = [F.col(f"_{dst}").cast("int").alias(dst) for _, dst in CATEGORICAL]
     return out.select(*frame.columns, *codes)

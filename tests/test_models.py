@@ -130,3 +130,11 @@ def test_forest_learns_and_reads_back_equal(spark, tmp_path):
     read = ml.predict(forest.Forest.load(str(tmp_path / "forest")), rows.where("hash(transaction_id) % 2 != 0")).toPandas()
     assert test.sort_values("transaction_id").probability.tolist() == read.sort_values("transaction_id").probability.tolist()
     assert model.importances[2] < 0.1
+
+
+def test_category_codes_are_fitted_on_distinct_values(spark, monkeypatch):
+    rows = spark.createDataFrame([("b", "w", None), ("a", "w", "x"), ("b", "w", None)] * 20, "commodity string, payment_method string, vendor_country string")
+    fitted, fit = [], ml.StringIndexer.fit
+    monkeypatch.setattr(ml.StringIndexer, "fit", lambda self, frame: fitted.append(frame.count()) or fit(self, frame))
+    codes = {tuple(r) for r in ml.encode_categories(rows).select("enc_commodity", "enc_payment_method", "enc_vendor_country").collect()}
+    assert codes == {(1, 0, 0), (0, 0, 1)} and fitted == [2]
