@@ -39,7 +39,7 @@ def score_price_delta(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFra
 
 def vendor_aggregates(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """One pass per vendor feeding both the structuring and the leading-digit scores."""
-    digit = leading_digit("total_value_usd")
+    digit = F.col("_digit")  # a column of its own, so that an amount is formatted once and not for each count
     span = F.datediff(F.max("date"), F.min("date")) + 1
     aggs = [
         F.count(F.lit(1)).alias("n_txns"),
@@ -49,7 +49,7 @@ def vendor_aggregates(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFra
         F.count(digit).alias("digits"),
     ]
     aggs += [F.count_if(digit == d).alias(f"d{d}") for d in range(1, 10)]
-    return ledger.groupBy("vendor_id").agg(*aggs)
+    return ledger.withColumn("_digit", leading_digit("total_value_usd")).groupBy("vendor_id").agg(*aggs)
 
 
 def vendor_activity_profile(ledger: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:

@@ -53,3 +53,10 @@ def test_scores_do_not_depend_on_partitioning(spark, sf0001):
     for c in (*SCORE_COLUMNS, "composite_risk_score"):
         assert all(close(None if pd.isna(x) else float(x), None if pd.isna(y) else float(y)) for x, y in zip(a[c], b[c])), c
     assert (a["risk_tier"] == b["risk_tier"]).all()
+
+
+def test_vendor_counts_format_each_amount_once(spark):
+    rows = spark.createDataFrame([("V", None, 1234.0), ("V", None, 0.0521), ("V", None, -3.0)], "vendor_id string, date date, total_value_usd double")
+    found = scoring.vendor_aggregates(rows)
+    assert found.select("digits", "d1", "d5", "d9").first() == (2, 1, 1, 0)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("format_string") == 1
