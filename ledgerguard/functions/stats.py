@@ -70,18 +70,23 @@ def exact_order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts:
                 vals = sorted(float(r[f"t{i}"]) for r in rows if r[f"t{i}"] is not None)
                 t.value, t.done = vals[t.k], True
             continue
-        aggs = []
-        for i, t in enumerate(pending):
-            x = F.col(t.column)
-            p = (t.k + 0.5) / t.n
-            margin = 4.0 / accuracy
-            aggs.append(F.percentile_approx(F.when(t.inside(x), x), [max(0.0, p - margin), min(1.0, p + margin)],
-                                            accuracy).alias(f"b{i}"))
+        # Neighbouring ranks lie in one interval and share its sketch, which is the dearest part of a pass.
+        intervals = {}
+        for t in pending:
+            intervals.setdefault((t.column, t.lo, t.lo_open, t.hi, t.hi_open), []).append(t)
+        aggs, margin = [], 4.0 / accuracy
+        for i, shared in enumerate(intervals.values()):
+            x = F.col(shared[0].column)
+            middles = [(t.k + 0.5) / t.n for t in shared]
+            aggs.append(F.percentile_approx(F.when(shared[0].inside(x), x), [
+                q for p in middles for q in (max(0.0, p - margin), min(1.0, p + margin))], accuracy).alias(f"b{i}"))
         bounds = df.agg(*aggs).first()
+        for i, shared in enumerate(intervals.values()):
+            for j, t in enumerate(shared):
+                t.round_lo, t.round_hi = (float(x) for x in bounds[f"b{i}"][2 * j:2 * j + 2])
         count_aggs = []
         for i, t in enumerate(pending):
-            lo, hi = float(bounds[f"b{i}"][0]), float(bounds[f"b{i}"][1])
-            t.round_lo, t.round_hi = lo, hi
+            lo, hi = t.round_lo, t.round_hi
             x = F.col(t.column)
             inside = t.inside(x)
             count_aggs += [

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgerguard.functions import stats
 from ledgerguard.functions.stats import exact_medians, exact_quantiles
 
 
@@ -41,3 +43,11 @@ def test_small_lists(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = exact_medians(df, ["x"], {"x": len(values)})["x"]
     assert np.isclose(got, np.median(values), rtol=1e-12, atol=1e-12)
+
+
+def test_middle_ranks_share_a_sketch(spark, monkeypatch):
+    frame = spark.range(1, 1001).select(F.col("id").cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    sketches, sketch = [], F.percentile_approx
+    monkeypatch.setattr(stats.F, "percentile_approx", lambda *a: sketches.append(a) or sketch(*a))
+    assert stats.exact_medians(frame, ["x", "y"], {"x": 1000, "y": 1000}) == {"x": 500.5, "y": 3.0}
+    assert len(sketches) == 2
