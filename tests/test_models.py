@@ -24,6 +24,21 @@ def test_split_is_exact_and_partition_independent(labelled):
         assert g["is_test"].sum() == int(np.floor(0.2 * len(g) + 0.5))
 
 
+def test_split_leaves_features_where_they_lie(spark, capsys):
+    rows = spark.range(500).selectExpr("concat('T', id) AS transaction_id", "CAST(id % 7 = 0 AS INT) AS label", "id * 1.5 AS feature")
+    split = ml.stratified_split(rows)
+    split.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    ranked = {r.transaction_id: r._rank < np.floor(0.2 * r._n + 0.5) for r in ml.ranked_within_label(rows).collect()}
+    assert {r.transaction_id: r.is_test for r in split.collect()} == ranked
+
+
+def test_split_is_exact_where_ids_repeat(spark):
+    rows = spark.createDataFrame([("same", 0)] * 40 + [(None, 1)] * 10 + [("one", 2)], "transaction_id string, label int")
+    found = {(r.label, r.is_test): r["count"] for r in ml.stratified_split(rows).groupBy("label", "is_test").count().collect()}
+    assert found == {(0, True): 8, (0, False): 32, (1, True): 2, (1, False): 8, (2, False): 1}
+
+
 def test_folds_are_balanced(labelled):
     f = ml.stratified_folds(labelled).toPandas()
     for _, g in f.groupby("label"):
