@@ -1,11 +1,14 @@
 """Stratified split, folds, scaling, metrics and ROC against direct computations."""
 
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerguard.operators import forest, ml
+from ledgerguard.plans import models
 from ledgerguard.sources import tables
 
 
@@ -39,6 +42,17 @@ def test_split_is_exact_where_ids_repeat(spark):
     assert found == {(0, True): 8, (0, False): 32, (1, True): 2, (1, False): 8, (2, False): 1}
 
 
+def test_folds_are_fitted_side_by_side(spark):
+    rows = spark.createDataFrame([(str(i), i % 2, i // 2 % 2) for i in range(8)], "transaction_id string, label int, fold int")
+    both = threading.Barrier(2, timeout=60)
+
+    def trainer(split):
+        both.wait()  # fails unless the other fold is being fitted too
+        return None, split.where("is_test").withColumn("prediction", F.when(F.col("fold") == 0, F.col("label")).otherwise(0))
+
+    assert models._fold_f1(rows, trainer, 2) == [1.0, 0.0]
+
+
 def test_folds_are_balanced(labelled):
     f = ml.stratified_folds(labelled).toPandas()
     for _, g in f.groupby("label"):
