@@ -190,6 +190,19 @@ def test_carousels_match_all_triples(spark):
         assert r.vendors == len({f"v{bill % 4}" for bill in own} | ({"other"} if 0 in own else set()))
 
 
+def test_each_pair_of_shipments_is_looked_up_in_one_cell(spark, monkeypatch):
+    """Pairs grow faster than shipments, so they are the side of the join that is not repeated."""
+    kept, keep = {}, carousel.materialize
+    monkeypatch.setattr(carousel, "materialize", lambda frame, label: kept.setdefault(label, keep(frame, label)))
+    trades = ledger(spark, *(trade(i) for i in range(12)))
+    bills = spark.createDataFrame([(i, f"T{i}", None, 10.0, DAY + dt.timedelta(days=3 * i)) for i in range(12)], BILLS)
+    legs = spark.createDataFrame([(i, 1, "abc"[i % 3], "bca"[i % 3]) for i in range(12)], LEGS)
+    assert carousel.carousel_trades(trades, bills, legs).count() > 0
+    pairs = kept["shipment-pairs"]
+    assert {"day_cell", "weight_cell"} <= set(pairs.columns)
+    assert pairs.count() == pairs.select("commodity", "bill_1", "bill_2").distinct().count() > 0
+
+
 def test_restated_alerts(spark):
     then = ledger(spark, trade(1, "A"), trade(2, "A"), trade(3, "B", value=None), trade(4, "C"), trade(5, "D"))
     now = ledger(spark, trade(1, "A", value=9000.0), trade(2, "B"), trade(3, "B", value=None), trade(4, "C"), trade(6, "E", country="Iran"))
