@@ -1,6 +1,6 @@
 """Fraud-model queries and the training job over one data folder.
 
-The feature matrix is persisted once and reused by the split, the scaler, the
+The feature matrix is written once and reused by the split, the scaler, the
 fits and the cross-validation folds. Evaluation queries take a predictions
 frame; the standalone queries evaluate a fixed rule (probability = composite
 / 100) so their results are exact and checkable.
@@ -37,9 +37,16 @@ def _matrix_of(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return ml.feature_matrix(scored, ext_score, keep)
 
 
-def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    S = inputs.scored(spark, data_dir)  # checkpointed: the distance fit reads it several times
-    return _matrix_of(S).persist(StorageLevel.MEMORY_AND_DISK)
+def matrix(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Features and label of every trade, written once for all passes that follow.
+
+    The scored ledger behind them is not written: only the trades are kept, and
+    just until the features stand.
+    """
+    L = inputs.ledger(spark, data_dir, persist=True, keep_loaded_at="loaded_at" in keep)
+    rows = sinks.materialize(_matrix_of(inputs.scored(spark, data_dir, base=L, materialized=False), keep), "fraud-features")
+    L.unpersist()
+    return rows
 
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +220,7 @@ def fraud_calibration_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     how well the probabilities match the frauds is written as ``reliability``.
     """
     root = os.path.join(sinks.output_root(spark, out_dir), "fraud_calibration")
-    rows = sinks.materialize(ml.stratified_split(matrix(spark, data_dir)), "fraud-features")
+    rows = _split_matrix(spark, data_dir)
     test, rest = rows.where("is_test"), rows.where("NOT is_test").drop("is_test")
     parts = ml.stratified_split(rest, calibration.CALIBRATION_SHARE, seed=calibration.CALIBRATION_SEED)
     model = calibration.calibrated_forest(parts.where("NOT is_test"), parts.where("is_test"))

@@ -1,6 +1,7 @@
 """Stratified split, folds, scaling, metrics and ROC against direct computations."""
 
 import threading
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerguard.operators import forest, ml
 from ledgerguard.plans import models
-from ledgerguard.sources import tables
+from ledgerguard.sources import sinks, tables
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,15 @@ def test_folds_are_fitted_side_by_side(spark):
     assert models._fold_f1(rows, trainer, 2) == [1.0, 0.0]
 
 
+@pytest.mark.parametrize("job", [models.fraud_calibration_job])
+def test_features_are_the_only_rows_kept_for_the_fit(spark, sf0001, tmp_path, monkeypatch, job):
+    fit, folder = ml.fit_forest, Path(sinks.checkpoint_root(spark))
+    monkeypatch.setattr(ml, "fit_forest", lambda train, *features: fit(train, *features, trees=5, depth=3))
+    before = set(folder.iterdir())
+    assert job(spark, sf0001, out_dir=str(tmp_path)).count() > 0
+    assert [path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before] == ["fraud-features"]
+
+
 def test_folds_are_balanced(labelled):
     f = ml.stratified_folds(labelled).toPandas()
     for _, g in f.groupby("label"):
