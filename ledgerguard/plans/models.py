@@ -205,8 +205,7 @@ def fraud_scoring_job(spark: SparkSession, data_dir: str, cut: str = "2024-07-01
 
     Every run saves its model in a new folder, so earlier models stay usable.
     """
-    L = inputs.ledger(spark, data_dir, persist=True, keep_loaded_at=True)
-    rows = sinks.materialize(_matrix_of(inputs.scored(spark, data_dir, base=L), keep=("loaded_at",)), "fraud-features")
+    rows = matrix(spark, data_dir, keep=("loaded_at",))
     known = F.col("loaded_at") < ntz_literal(cut)
     path = os.path.join(sinks.output_root(spark, out_dir), "fraud_scoring", f"model-{uuid.uuid4().hex}")
     ml.fit_forest(rows.where(known)).save(path)
