@@ -54,7 +54,7 @@ def test_folds_are_fitted_side_by_side(spark):
     assert models._fold_f1(rows, trainer, 2) == [1.0, 0.0]
 
 
-@pytest.mark.parametrize("job", [models.fraud_calibration_job, models.fraud_scoring_job])
+@pytest.mark.parametrize("job", [models.fraud_calibration_job, models.fraud_scoring_job, models.predictions_sink])
 def test_features_are_the_only_rows_kept_for_the_fit(spark, sf0001, tmp_path, monkeypatch, job):
     fit, folder = ml.fit_forest, Path(sinks.checkpoint_root(spark))
     monkeypatch.setattr(ml, "fit_forest", lambda train, *features: fit(train, *features, trees=5, depth=3))
