@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,30 @@ def test_alerts_come_and_go(spark, tmp_path):
     assert monitor.alerts() == set()
 
 
+class Store(dict):
+    """Keyed state in memory that counts how often single trades are looked up."""
+
+    looked_up = 0
+
+    def exists(self):
+        return bool(self)
+
+    def getValue(self, key):
+        self.looked_up += 1
+        return self.get(key)
+
+    updateValue = dict.__setitem__
+
+
+def test_first_trades_are_not_looked_up(spark):
+    versions = live_alerts.TradeVersions()
+    versions.versions = store = Store()
+    columns = ["transaction_id", *live_alerts._names(live_alerts.VERSION)]
+    frames = [pd.DataFrame([(f"T{i}", loaded, True, False, False, "Gold", 100.0, "V", 1, 5.0) for i in range(9)], columns=columns) for loaded in (1, 2)]
+    events = pd.concat(versions.handleInputRows((0,), iter(frames), None))
+    assert len(events) == 18 and store.looked_up == 9 and {version[0] for version in store.values()} == {2}
+
+
 @pytest.mark.parametrize("last", [7, 8])
 def test_seven_days_count(spark, last):
     groups = live_alerts.AlertGroups()
