@@ -23,7 +23,8 @@ from ledgerguard.functions.columns import ntz_literal
 from ledgerguard.operators import calibration, mahalanobis, ml
 from ledgerguard.operators.forest import Forest
 from ledgerguard.plans import inputs
-from ledgerguard.sources import sinks
+from ledgerguard.sources import sinks, tables
+from ledgerguard.sources.ledger import current_ledger, latest_records_in_place
 
 LOGISTIC, FOREST = "logistic_regression", "random_forest"
 #: Folds fitted at the same time; each keeps a copy of its training rows while it runs.
@@ -41,9 +42,11 @@ def matrix(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> Da
     """Features and label of every trade, written once for all passes that follow.
 
     The scored ledger behind them is not written: only the trades are kept, and
-    just until the features stand.
+    just until the features stand. Shuffle files would stay longer, so trades
+    are not shuffled unless they were delivered again.
     """
-    L = inputs.ledger(spark, data_dir, persist=True, keep_loaded_at="loaded_at" in keep)
+    landed = tables.landed_ledger(inputs.prepare(spark), data_dir)
+    L = current_ledger(landed, "loaded_at" in keep, latest_records_in_place).persist(StorageLevel.MEMORY_AND_DISK)
     rows = sinks.materialize(_matrix_of(inputs.scored(spark, data_dir, base=L, materialized=False), keep), "fraud-features")
     L.unpersist()
     return rows

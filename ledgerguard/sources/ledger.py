@@ -8,6 +8,7 @@ then drops trades whose current record lacks a required field.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,8 @@ LEDGER_SCHEMA = T.StructType([T.StructField(n, t) for n, t in LEDGER_FIELDS])
 LANDED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in (*LEDGER_FIELDS, LOADED_AT)])
 
 REQUIRED_FIELDS = ("date", "vendor_id", "vendor_country", "commodity", "volume_mt")
+#: Ids, of eight bytes each, that every machine may hold at once.
+REDELIVERED_MAX = 4_000_000
 DOUBLE_COLUMNS = [n for n, t in LEDGER_FIELDS if isinstance(t, T.DoubleType)]
 
 # Headers of the delivered CSV ledger, in the order of LANDED_COLUMNS.
@@ -112,6 +115,23 @@ def latest_records(landed: DataFrame) -> DataFrame:
     )
 
 
+def latest_records_in_place(landed: DataFrame, most: int = REDELIVERED_MAX) -> DataFrame:
+    """The rows of ``latest_records``, of which only trades delivered more than once are shuffled.
+
+    Hashes of the ids tell which these are, so a clash just shuffles a trade
+    more. With over ``most`` of them, all rows are shuffled as usual. It reads the
+    deliveries three times and pays off where their full width is needed.
+    """
+    ident = F.xxhash64("transaction_id")
+    again = landed.groupBy(ident.alias("_id")).agg(F.count("*").alias("n")).where("n > 1").select("_id").persist(StorageLevel.MEMORY_AND_DISK)
+    if again.count() > most:
+        again.unpersist()
+        return latest_records(landed)
+    keyed = landed.withColumn("_id", ident)
+    once, several = (keyed.join(F.broadcast(again), "_id", how).drop("_id") for how in ("left_anti", "left_semi"))
+    return once.unionByName(latest_records(several))
+
+
 def required_ok(df: DataFrame) -> "F.Column":
     cond = None
     for c in REQUIRED_FIELDS:
@@ -120,9 +140,10 @@ def required_ok(df: DataFrame) -> "F.Column":
     return cond
 
 
-def current_ledger(landed: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+def current_ledger(landed: DataFrame, keep_loaded_at: bool = False, latest=latest_records) -> DataFrame:
     """The current ledger L: latest delivery per trade, required fields present."""
-    latest = latest_records(landed).where(required_ok(landed))
+    latest = latest(landed)
+    latest = latest.where(required_ok(latest))
     cols = LANDED_COLUMNS if keep_loaded_at else LEDGER_COLUMNS
     return latest.select(*cols)
 

@@ -9,7 +9,7 @@ from ledgerguard.functions.columns import risk_tier
 from ledgerguard.functions.sql import register_screen_functions
 from ledgerguard.operators import alerts, analytics
 from ledgerguard.plans import inputs
-from ledgerguard.sources import tables
+from ledgerguard.sources import ledger, tables
 from ledgerguard.sources.ledger_table import LedgerTable
 
 TBML_WITH_FUNCTIONS = """
@@ -53,3 +53,14 @@ def test_one_infinite_value_leaves_the_others_scored(spark, sf0001, column):
     S = inputs.scored(spark, sf0001, base=spoilt)
     assert S.where("mahalanobis_risk_score IS NULL OR isnan(mahalanobis_risk_score)").count() == 0
     assert analytics.top_risk_vendors(S).count() == min(50, S.select("vendor_id", "vendor_country").distinct().count())
+
+
+def test_only_redelivered_trades_are_moved(spark, monkeypatch):
+    rows = [("a", "v1", 1), ("a", "v2", 2), ("b", "v1", 1), (None, "v1", 3), (None, "v1", 3), ("c", "v1", 1)]
+    landed = spark.createDataFrame(rows, "transaction_id string, vendor_id string, loaded_at int")
+    expected = sorted(map(str, ledger.latest_records(landed).collect()))
+    moved, latest = [], ledger.latest_records
+    monkeypatch.setattr(ledger, "latest_records", lambda frame: moved.append(frame.count()) or latest(frame))
+    assert sorted(map(str, ledger.latest_records_in_place(landed).collect())) == expected
+    assert sorted(map(str, ledger.latest_records_in_place(landed, most=1).collect())) == expected
+    assert moved == [4, 6]
