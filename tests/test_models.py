@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerguard.config import SCORE_COLUMNS
 from ledgerguard.operators import forest, ml
 from ledgerguard.plans import models
 from ledgerguard.sources import sinks, tables
@@ -177,3 +178,30 @@ def test_category_codes_are_fitted_on_distinct_values(spark, monkeypatch):
     monkeypatch.setattr(ml.StringIndexer, "fit", lambda self, frame: fitted.append(frame.count()) or fit(self, frame))
     codes = {tuple(r) for r in ml.encode_categories(rows).select("enc_commodity", "enc_payment_method", "enc_vendor_country").collect()}
     assert codes == {(1, 0, 0), (0, 0, 1)} and fitted == [2]
+
+
+def test_logistic_needs_a_dozen_passes(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(500, 3)) * [1, 5, 0.2]
+    rows = spark.createDataFrame([(str(i), *map(float, r), int(r[0] + r[1] > 1)) for i, r in enumerate(x)],
+                                 "transaction_id string, a double, b double, c double, label int")
+    few, many = (ml.fit_logistic(rows, ["a", "b", "c"], max_iter=n) for n in (12, 1000))
+    assert few.coefficients.tolist() == many.coefficients.tolist()
+    frauds = ml.predict(ml.fit_logistic(rows.where("label = 1"), ["a", "b", "c"]), rows)
+    assert frauds.where("probability <> 1").count() == 0
+
+
+def test_distance_features_are_derived_once(spark, sf0001, capsys):
+    trades = tables.ledger(spark, sf0001).select("*", *[F.lit(1.0).alias(c) for c in SCORE_COLUMNS])
+    models._matrix_of(trades).explain()
+    assert 0 < capsys.readouterr().out.lower().count("log1p") <= 8
+
+
+def test_trades_turn_as_each_cut_says():
+    rng = np.random.default_rng(13)
+    codes, tested = rng.integers(forest.CODES, size=(3, 1001), dtype=np.uint8), rng.integers(3, size=7, dtype=np.uint8)
+    cut = np.array([31, 9, 41, forest.NO_CUT, 1, 61, 21], dtype=np.uint8)
+    node = np.zeros(1001, dtype=int)
+    for first in (0, 1, 3):
+        node = 2 * node + (codes[tested[first + node], np.arange(1001)] > cut[first + node])
+    assert forest._nodes(forest._turns(codes), 1001, tested, cut, 3).tolist() == node.tolist()
